@@ -1,0 +1,30 @@
+"""Reference SQL (DuckDB dialect) stating what the analyses and audits return.
+
+Each ``sql/<name>.sql`` body follows the shared ``sql/quality_fact.sql``
+prefix, which computes the star literally: every fan-out row is materialised
+by plain joins. The prefix reads the feeds as tables named ``hospital_general``,
+``unplanned_visits``, ``timely_care`` and ``feed_files``. Tests run these
+statements on DuckDB over the same Parquet files and compare results.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+EXACT_LOCATION_PREDICATE = (
+    "AND l.zip_f IS NOT DISTINCT FROM h.zip_f AND l.county_f IS NOT DISTINCT FROM h.county_f"
+)
+
+
+def quality_fact_prefix(location_match: str = "city_state") -> str:
+    prefix = (SQL_DIR / "quality_fact.sql").read_text()
+    if location_match == "exact":
+        prefix = prefix.replace("/*EXACT_LOCATION*/", EXACT_LOCATION_PREDICATE)
+    return prefix
+
+
+def reference_sql(body: str, location_match: str = "city_state") -> str:
+    """The full statement for ``sql/<body>.sql`` over a fact built with ``location_match``."""
+    return quality_fact_prefix(location_match) + "\n" + (SQL_DIR / f"{body}.sql").read_text()
