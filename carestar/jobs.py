@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.plans import analyses
+from carestar.plans import analyses, audits
 from carestar.plans.star import QualityStar
 from carestar.sources.feeds import Feeds
 
@@ -92,3 +92,71 @@ def readmission_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def hospital_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     return analyses.hospital_scorecard(quality_star(spark, input_dir))
+
+
+def quality_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analyses.quality_findings(quality_star(spark, input_dir))
+
+
+# Audits ----------------------------------------------------------------------------
+
+
+def _feeds(spark: SparkSession, input_dir: str) -> Feeds:
+    return Feeds.from_dir(spark, input_dir)
+
+
+def duplicate_facility_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.duplicate_facility_ids(_feeds(spark, input_dir))
+
+
+def missing_required_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.missing_required_fields(_feeds(spark, input_dir))
+
+
+def overlong_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.overlong_feed_values(_feeds(spark, input_dir))
+
+
+def orphan_observations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.orphan_observations(_feeds(spark, input_dir))
+
+
+def duplicate_observations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.duplicate_observations(_feeds(spark, input_dir))
+
+
+def text_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.text_variant_groups(_feeds(spark, input_dir))
+
+
+def measure_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.measure_profile(_feeds(spark, input_dir))
+
+
+def score_value_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.score_value_dictionary(_feeds(spark, input_dir))
+
+
+def end_date_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.end_date_dictionary(_feeds(spark, input_dir))
+
+
+def calendar_from_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.calendar_from_data(QualityStar.from_feeds(_feeds(spark, input_dir)))
+
+
+def location_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.location_fanout_audit(QualityStar.from_feeds(_feeds(spark, input_dir)))
+
+
+def dropped_observation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.dropped_observation_audit(QualityStar.from_feeds(_feeds(spark, input_dir)))
+
+
+def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    feeds = _feeds(spark, input_dir)
+    return audits.integrity_report(QualityStar.from_feeds(feeds), feeds)
+
+
+def fact_date_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
+    return audits.fact_date_orphans(QualityStar.from_feeds(_feeds(spark, input_dir)))

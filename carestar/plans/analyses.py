@@ -339,3 +339,45 @@ def approx_wait_quantiles(star: QualityStar, accuracy: int = 10000) -> DataFrame
         F.col("approx_median").cast("int").alias("approx_median"),
         F.col("approx_p90").cast("int").alias("approx_p90"),
     )
+
+
+# Headline findings: (finding, hospital_type or ownership matched ignoring case and trailing spaces).
+WAIT_FINDINGS = [
+    ("er_wait_acute_care", "Acute Care Hospitals"),
+    ("er_wait_critical_access", "Critical Access Hospitals"),
+]
+OWNERSHIP_FINDINGS = [
+    ("readmission_physician", "Physician"),
+    ("readmission_government_state", "Government - State"),
+]
+
+
+def quality_findings(star: QualityStar) -> DataFrame:
+    """The headline findings in one table: nine (finding, value) rows, value NULL when its source row is missing."""
+    value_type = "decimal(12,2)"
+    gap = rating_gap(readmission_by_rating(star))
+    outliers = outlier_count(star)
+    by_type = er_wait_by_hospital_type(star)
+    by_owner = readmission_by_ownership(star)
+
+    def one(df: DataFrame, finding: str, value) -> DataFrame:
+        return df.select(F.lit(finding).alias("finding"), value.cast(value_type).alias("value"))
+
+    def pick(df: DataFrame, finding: str, key: str, name: str, value: str) -> DataFrame:
+        return df.agg(F.max(F.when(fold(key) == name.lower(), F.col(value))).cast(value_type).alias("value")).select(
+            F.lit(finding).alias("finding"), "value"
+        )
+
+    frames = [
+        one(gap, "low_star_avg_readmission", F.col("low_star_avg")),
+        one(gap, "high_star_avg_readmission", F.col("high_star_avg")),
+        one(gap, "rating_gap_pct", F.col("gap_pct")),
+        one(outliers, "high_rated_worse_rows", F.col("outlier_rows")),
+        one(outliers, "high_rated_worse_hospitals", F.col("outlier_hospitals")),
+        *[pick(by_type, f, "hospital_type", n, "avg_er_wait_time_minutes") for f, n in WAIT_FINDINGS],
+        *[pick(by_owner, f, "ownership_type", n, "avg_readmission_score") for f, n in OWNERSHIP_FINDINGS],
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
