@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.plans import analyses, audits
+from carestar.operators.tables import write_table
+from carestar.plans import analyses, audits, graph, warehouse
 from carestar.plans.star import QualityStar
+from carestar.session import job_folder
 from carestar.sources.feeds import Feeds
 
 
@@ -160,3 +162,107 @@ def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fact_date_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.fact_date_orphans(QualityStar.from_feeds(_feeds(spark, input_dir)))
+
+
+# Jobs that publish tables ------------------------------------------------------------
+
+
+def _publish(spark: SparkSession, input_dir: str, job: str, tables: list[str], location_match: str = "city_state"):
+    star = QualityStar.from_feeds(_feeds(spark, input_dir), location_match)
+    return warehouse.build_warehouse(star, job_folder(spark, input_dir, job), tables)
+
+
+def ods_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Validate and write the typed hospital table; returns what was written."""
+    return _publish(spark, input_dir, "ods_hospitals", ["ods_hospitals"]).read(spark, "ods_hospitals")
+
+
+def ods_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "ods_readmissions", ["ods_readmissions"]).read(spark, "ods_readmissions")
+
+
+def ods_er_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "ods_er_wait_times", ["ods_er_wait_times"]).read(spark, "ods_er_wait_times")
+
+
+def dim_hospital(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "dim_hospital", ["dim_hospital"]).read(spark, "dim_hospital")
+
+
+def dim_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "dim_location", ["dim_location"]).read(spark, "dim_location")
+
+
+def dim_ownership(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "dim_ownership", ["dim_ownership"]).read(spark, "dim_ownership")
+
+
+def fact_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission fact rows, written only when every date key is in the calendar."""
+    return _publish(spark, input_dir, "fact_readmissions", ["fact_readmissions"]).read(spark, "fact_readmissions")
+
+
+def fact_er_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _publish(spark, input_dir, "fact_er_wait_times", ["fact_er_wait_times"]).read(
+        spark, "fact_er_wait_times"
+    )
+
+
+def warehouse_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Validate and write all nine warehouse tables; returns the written fact."""
+    return _publish(spark, input_dir, "warehouse_build", warehouse.WAREHOUSE_TABLES).read(
+        spark, "fact_hospital_quality"
+    )
+
+
+def warehouse_build_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """As warehouse_build, matching locations on city, state, ZIP and county (one fact row per observation)."""
+    return _publish(spark, input_dir, "warehouse_build_exact", warehouse.WAREHOUSE_TABLES, "exact").read(
+        spark, "fact_hospital_quality"
+    )
+
+
+# Transfer graph ----------------------------------------------------------------------
+
+
+def _validated_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    star = QualityStar.from_feeds(_feeds(spark, input_dir)).validate(readmissions=False, waits=False)
+    return star.hospitals
+
+
+def graph_nodes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the node table of the transfer graph; returns it."""
+    path = job_folder(spark, input_dir, "graph_nodes") + "/graph_nodes"
+    write_table(graph.graph_nodes(_validated_hospitals(spark, input_dir)), path)
+    return spark.read.parquet(path)
+
+
+def graph_edges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the edge table of the transfer graph; returns it."""
+    nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
+    path = job_folder(spark, input_dir, "graph_edges") + "/graph_edges"
+    write_table(graph.graph_edges(nodes), path)
+    return spark.read.parquet(path)
+
+
+def graph_match(spark: SparkSession, input_dir: str) -> DataFrame:
+    nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
+    return graph.graph_match(nodes, graph.graph_edges(nodes))
+
+
+def transfer_graph_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write nodes and edges, then return the one-hop match read from the written tables."""
+    folder = job_folder(spark, input_dir, "transfer_graph_build")
+    nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
+    write_table(nodes, folder + "/graph_nodes")
+    written_nodes = spark.read.parquet(folder + "/graph_nodes")
+    write_table(graph.graph_edges(written_nodes), folder + "/graph_edges")
+    return graph.graph_match(written_nodes, spark.read.parquet(folder + "/graph_edges"))
+
+
+def edge_count_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return graph.edge_count_by_state(graph.graph_nodes(_validated_hospitals(spark, input_dir)))
+
+
+def hub_inbound_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
+    return graph.hub_inbound_transfers(graph.graph_nodes(_validated_hospitals(spark, input_dir)))

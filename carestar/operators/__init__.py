@@ -9,7 +9,7 @@ from carestar.operators.integrity import (
     unmatched_rows,
 )
 from carestar.operators.keys import number_rows
-from carestar.operators.tables import read_table, write_table
+from carestar.operators.tables import TransientFolder, read_table, write_table
 
 __all__ = [
     "IntegrityError",
@@ -21,4 +21,5 @@ __all__ = [
     "number_rows",
     "read_table",
     "write_table",
+    "TransientFolder",
 ]

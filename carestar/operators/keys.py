@@ -1,11 +1,16 @@
 """Dense surrogate keys (1..n without gaps) that are the same on every run.
 
 Rows are put in a total order by their content, so identical rows hold a
-contiguous block of keys and any content-equal rerun yields the same bag of
-(key, row). A seeded tie-breaker lets the range partitioner split a large
-group of identical rows over several tasks. The sorted result is checkpointed
-so that partition sizes are fixed; each partition then adds its offset, from
-a table with one row per partition.
+contiguous block of keys and a rerun over the same input yields the same bag
+of (key, row). A seeded tie-breaker lets the range partitioner split a large
+group of identical rows over several tasks instead of one.
+
+The sorted rows are written once to a transient folder. Each written file is
+one sorted range (its name carries the task's partition number) and Parquet
+exposes every row's position within its file, so a key is the file's offset
+plus that position. Offsets come from a table with one row per file: a size
+bound known before it is broadcast. No step depends on how files are later
+split into read partitions, and task retries cannot change a key.
 """
 
 from __future__ import annotations
@@ -14,24 +19,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, key: str, order_by: list[str] | None = None) -> DataFrame:
-    """Add ``key`` numbering the rows 1..n in the order of ``order_by`` (default: all columns)."""
+def number_rows(df: DataFrame, key: str, staging_path: str, order_by: list[str] | None = None) -> DataFrame:
+    """``df`` with a leading ``key`` column numbering its rows 1..n in ``order_by`` order (default: all columns).
+
+    ``staging_path`` must be a new folder in shared storage; it has to stay
+    until the result is written, and the caller removes it afterwards.
+    """
+    spark = df.sparkSession
     columns = list(df.columns)
     order = order_by or columns
-    ordered = (
+    (
         df.withColumn("_tiebreak", F.rand(17))
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], "_tiebreak")
         .drop("_tiebreak")
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(staging_path)
     )
-    positioned = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    staged = spark.read.schema(df.schema).parquet(staging_path).select(
+        *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    # one row per partition: a size bound known before the join
-    keyed = positioned.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")
+    files = staged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    part = F.regexp_extract("_file", r"^part-([0-9]+)", 1).cast("bigint")
+    chunk = F.coalesce(F.regexp_extract("_file", r"-c([0-9]+)", 1).cast("bigint"), F.lit(0))
+    before = Window.orderBy(part, chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    keyed = staged.join(F.broadcast(offsets), "_file").withColumn(
+        key, (F.col("_offset") + F.col("_row") + 1).cast("bigint")
     )
     return keyed.select(key, *columns)

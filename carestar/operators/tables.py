@@ -1,13 +1,15 @@
-"""Reading and writing warehouse tables as Parquet."""
+"""Reading and writing warehouse tables as Parquet, and run-owned transient folders."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write (replacing any previous output of the same job) as Parquet."""
+    """Write as Parquet, replacing the previous output of the same job."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -19,3 +21,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+class TransientFolder:
+    """A new folder under ``parent`` for one run's intermediate tables, removed when the run ends.
+
+    Only the folder this object created is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
+        self.root = f"{parent.rstrip('/')}/_transient-{uuid.uuid4().hex}"
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def __enter__(self) -> "TransientFolder":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hadoop_path):
+            fs.delete(hadoop_path, True)

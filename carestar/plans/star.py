@@ -42,10 +42,6 @@ from carestar.sources.feeds import Feeds
 LOCATION_MATCHES = ("city_state", "exact")
 
 
-def _sum_fan_out(df: DataFrame) -> Column:
-    return F.coalesce(F.sum("fan_out"), F.lit(0)).cast("bigint")
-
-
 class QualityStar:
     """Typed hospitals and observations plus the rules that turn them into fact rows.
 
@@ -288,7 +284,9 @@ class QualityStar:
             F.lit("fact_date_in_calendar").alias("check_name"), "violations"
         )
 
-    def validate(self, readmissions: bool = True, waits: bool = True) -> "QualityStar":
+    def validate(
+        self, readmissions: bool = True, waits: bool = True, extra_checks: list[DataFrame] | None = None
+    ) -> "QualityStar":
         """Fail unless the hospitals pass their checks and every fact date key is in the calendar.
 
         Runs as one Spark job over a bounded report (one row per check).
@@ -296,6 +294,8 @@ class QualityStar:
         report = self.hospital_checks()
         if readmissions or waits:
             report = report.unionByName(self.calendar_check(readmissions, waits))
+        for extra in extra_checks or []:
+            report = report.unionByName(extra)
         enforce(report, "warehouse load")
         return self
 
