@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.operators.tables import write_table
-from carestar.plans import analyses, audits, graph, warehouse
+from carestar.plans import analyses, audits, graph, staging, warehouse
 from carestar.plans.star import QualityStar
 from carestar.session import job_folder
 from carestar.sources.feeds import Feeds
@@ -266,3 +266,42 @@ def edge_count_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def hub_inbound_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
     return graph.hub_inbound_transfers(graph.graph_nodes(_validated_hospitals(spark, input_dir)))
+
+
+# Staging of delivered files ------------------------------------------------------------
+
+
+def _feed_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.read_feed_files(spark, input_dir.rstrip("/") + "/feed_files.parquet")
+
+
+def stage_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stage(_feed_files(spark, input_dir), "hospital_general")
+
+
+def stage_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stage(_feed_files(spark, input_dir), "unplanned_visits")
+
+
+def stage_timely_care(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.stage(_feed_files(spark, input_dir), "timely_care")
+
+
+def malformed_feed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    return staging.malformed_feed_lines(_feed_files(spark, input_dir))
+
+
+def feed_csv_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the three staged feeds and report per delivered file whether it loaded."""
+    feed_files = _feed_files(spark, input_dir)
+    staging.write_staged_feeds(feed_files, job_folder(spark, input_dir, "feed_csv_ingest"))
+    return staging.ingest_report(feed_files)
+
+
+def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[str, str] | None = None) -> DataFrame:
+    """Stage one file per feed (default: the latest loadable one) and build the warehouse from it."""
+    feed_files = _feed_files(spark, input_dir)
+    chosen = files or staging.latest_loadable_files(feed_files)
+    star = QualityStar.from_feeds(staging.feeds_from_files(feed_files, chosen))
+    built = warehouse.build_warehouse(star, job_folder(spark, input_dir, "warehouse_build_from_files"))
+    return built.read(spark, "fact_hospital_quality")

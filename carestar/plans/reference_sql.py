@@ -25,6 +25,21 @@ def quality_fact_prefix(location_match: str = "city_state") -> str:
     return prefix
 
 
+# Bodies that read parsed feed lines; they follow the shared ``sql/feed_lines.sql`` fragment.
+FEED_LINE_BODIES = {
+    "stage_hospitals",
+    "stage_readmissions",
+    "stage_timely_care",
+    "malformed_feed_lines",
+    "feed_csv_ingest",
+    "incremental_feed_load",
+}
+
+
 def reference_sql(body: str, location_match: str = "city_state") -> str:
     """The full statement for ``sql/<body>.sql`` over a fact built with ``location_match``."""
-    return quality_fact_prefix(location_match) + "\n" + (SQL_DIR / f"{body}.sql").read_text()
+    parts = [quality_fact_prefix(location_match)]
+    if body in FEED_LINE_BODIES:
+        parts.append((SQL_DIR / "feed_lines.sql").read_text())
+    parts.append((SQL_DIR / f"{body}.sql").read_text())
+    return "\n".join(parts)
