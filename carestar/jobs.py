@@ -10,12 +10,16 @@ return the answer. Jobs that publish tables write them under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.operators.tables import write_table
 from carestar.plans import analyses, audits, graph, staging, warehouse
 from carestar.plans.star import QualityStar
 from carestar.session import job_folder
-from carestar.sources.feeds import Feeds
+from carestar.sources.feed_lines import FEED_LINES_SCHEMA
+from carestar.sources.feeds import READMISSION_COLUMNS, TIMELY_CARE_COLUMNS, Feeds, feed_schema
+from carestar.streaming import feed_load, results
+from carestar.streaming.sources import parquet_stream
 
 
 def quality_star(
@@ -305,3 +309,34 @@ def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[
     star = QualityStar.from_feeds(staging.feeds_from_files(feed_files, chosen))
     built = warehouse.build_warehouse(star, job_folder(spark, input_dir, "warehouse_build_from_files"))
     return built.read(spark, "fact_hospital_quality")
+
+
+# Streaming ------------------------------------------------------------------------------
+
+
+def incremental_feed_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream feed_files into the staged feeds (each file once), then return everything loaded."""
+    folder = job_folder(spark, input_dir, "incremental_feed_load")
+    lines = parquet_stream(spark, input_dir.rstrip("/") + "/feed_files.parquet", FEED_LINES_SCHEMA)
+    feed_load.start_feed_load(lines, folder + "/output", folder + "/checkpoint").awaitTermination()
+    return feed_load.loaded_feed_rows(spark, folder + "/output")
+
+
+def stream_er_wait_by_hospital_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream timely_care against the fixed hospital table; return the up-to-date wait summary by type."""
+    folder = job_folder(spark, input_dir, "stream_er_wait_by_hospital_type")
+    star = QualityStar.from_feeds(_feeds(spark, input_dir)).validate(readmissions=False, waits=False)
+    source = parquet_stream(spark, input_dir.rstrip("/") + "/timely_care.parquet", feed_schema(TIMELY_CARE_COLUMNS))
+    results.start_wait_by_type(star, source, folder + "/result", folder + "/checkpoint").awaitTermination()
+    return results.read_result(spark, folder + "/result").orderBy(F.col("avg_er_wait_time_minutes").desc())
+
+
+def stream_outlier_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stream unplanned_visits against the fixed hospital table; return every alert emitted so far."""
+    folder = job_folder(spark, input_dir, "stream_outlier_alerts")
+    star = QualityStar.from_feeds(_feeds(spark, input_dir)).validate(readmissions=False, waits=False)
+    source = parquet_stream(
+        spark, input_dir.rstrip("/") + "/unplanned_visits.parquet", feed_schema(READMISSION_COLUMNS)
+    )
+    results.start_outlier_alerts(star, source, folder + "/alerts", folder + "/checkpoint").awaitTermination()
+    return results.read_result(spark, folder + "/alerts")
