@@ -8,6 +8,7 @@ from carestar.sources.feeds import (
     Feeds,
     feed_schema,
     read_feed,
+    read_feed_csv,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "Feeds",
     "feed_schema",
     "read_feed",
+    "read_feed_csv",
 ]

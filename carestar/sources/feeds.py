@@ -71,3 +71,22 @@ class Feeds:
         return cls(
             *(read_feed(spark, f"{directory}/{name}.parquet", name) for name in FEED_COLUMNS)
         )
+
+
+def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
+    """Read delivered CSV files of one feed: header skipped, fields bound by position as text.
+
+    Doubled quotes inside quoted fields are read as one quote; empty fields,
+    quoted or not, become NULL. A row with the wrong number of fields fails
+    the read (FAILFAST). ``multi_line`` allows quoted line breaks but stops
+    Spark from splitting a file across tasks, so it is off by default.
+    """
+    return (
+        spark.read.schema(feed_schema(FEED_COLUMNS[feed]))
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("multiLine", multi_line)
+        .csv(path)
+    )
