@@ -297,9 +297,7 @@ def malformed_feed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feed_csv_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the three staged feeds and report per delivered file whether it loaded."""
-    feed_files = _feed_files(spark, input_dir)
-    staging.write_staged_feeds(feed_files, job_folder(spark, input_dir, "feed_csv_ingest"))
-    return staging.ingest_report(feed_files)
+    return staging.ingest(spark, _feed_files(spark, input_dir), job_folder(spark, input_dir, "feed_csv_ingest"))
 
 
 def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[str, str] | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ on the staged rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +47,9 @@ def malformed_feed_lines(feed_files: DataFrame) -> DataFrame:
     return malformed_lines(parsed_lines(feed_files))
 
 
-def ingest_report(feed_files: DataFrame) -> DataFrame:
+def ingest_report(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per file name: feed, deliveries, first arrival, status, staged rows and malformed lines."""
-    parsed = parsed_lines(feed_files)
+    parsed = parsed if parsed is not None else parsed_lines(feed_files)
     files = feed_files.where(feed_of("file_name").isNotNull()).groupBy("file_name").agg(
         F.count_distinct("delivery_id").alias("deliveries"),
         F.min("delivered_at").alias("first_delivered_at"),
@@ -65,15 +68,33 @@ def ingest_report(feed_files: DataFrame) -> DataFrame:
     )
 
 
-def write_staged_feeds(feed_files: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the three staged feeds (replacing earlier output); returns their paths."""
-    parsed = parsed_lines(feed_files)
-    paths = {}
-    for feed, table in STAGED_TABLES.items():
-        path = f"{out_dir.rstrip('/')}/{table}"
-        write_table(staged_feed(parsed, feed), path)
-        paths[feed] = path
-    return paths
+def write_staged_feeds(feed_files: DataFrame, out_dir: str, parsed: DataFrame | None = None,
+                       report: bool = False) -> dict[str, str]:
+    """Write the three staged feeds (and optionally the ingest report) concurrently; returns their paths."""
+    parsed = parsed if parsed is not None else parsed_lines(feed_files)
+    root = out_dir.rstrip("/")
+    outputs = {feed: (f"{root}/{table}", staged_feed(parsed, feed)) for feed, table in STAGED_TABLES.items()}
+    if report:
+        outputs["report"] = (f"{root}/ingest_report", ingest_report(feed_files, parsed))
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(write_table, df, path) for path, df in outputs.values()]
+        for f in futures:
+            f.result()
+    return {name: path for name, (path, _) in outputs.items()}
+
+
+def ingest(spark: SparkSession, feed_files: DataFrame, out_dir: str) -> DataFrame:
+    """Stage every delivered file into the three feeds, write the per-file report and return it.
+
+    The parsed lines feed three staged tables and the report, so they are kept
+    (memory, spilling to disk) while those four are written, then released.
+    """
+    parsed = parsed_lines(feed_files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = write_staged_feeds(feed_files, out_dir, parsed, report=True)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(paths["report"])
 
 
 def latest_loadable_files(feed_files: DataFrame) -> dict[str, str]:

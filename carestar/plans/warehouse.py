@@ -10,6 +10,7 @@ is removed after the load.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ FACT_COLUMNS = [
     "decimal_score", "integer_score", "compared_to_national",
 ]
 
+MAX_CONCURRENT_WRITES = 4
+
 WAREHOUSE_TABLES = [
     "ods_hospitals",
     "ods_readmissions",
@@ -94,8 +97,14 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
     warehouse = Warehouse(out_dir)
     with TransientFolder(spark, checkpoint_dir(spark)) as staging:
         builders = _lazy_tables(star, staging)
-        for table in wanted:
+
+        def publish(table: str) -> None:
             write_table(builders[table](), warehouse.path(table))
+
+        # the tables are independent; their Spark jobs run side by side
+        with ThreadPoolExecutor(max_workers=min(len(wanted), MAX_CONCURRENT_WRITES)) as pool:
+            for done in [pool.submit(publish, t) for t in wanted]:
+                done.result()
     return warehouse
 
 
