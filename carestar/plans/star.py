@@ -284,6 +284,38 @@ class QualityStar:
             F.lit("fact_date_in_calendar").alias("check_name"), "violations"
         )
 
+    def reaching_hospitals(self) -> DataFrame:
+        """Folded ids of hospitals whose observations reach the fact.
+
+        The location and ownership dimensions are built from these same
+        hospitals, so a hospital always finds its own rows there: it reaches
+        the fact exactly when its city, type and ownership are present. This
+        avoids computing the fan-out when only the presence of a row matters.
+        """
+        present = F.col("city").isNotNull() & F.col("hospital_type").isNotNull() & F.col(
+            "ownership_type"
+        ).isNotNull()
+        return self.hospitals.where(present).select(fold("facility_id").alias("fac_f"))
+
+    def calendar_violations(self, readmissions: bool = True, waits: bool = True) -> DataFrame:
+        """(check_name, violations): observations reaching the fact with a date key outside the calendar.
+
+        Counts observations, not fan-out rows; any count above zero fails the load.
+        """
+        start, end = self.calendar
+        frames = []
+        if readmissions:
+            frames.append(self.readmission_obs().select("fac_f", "date_key"))
+        if waits:
+            frames.append(self.wait_obs().select("fac_f", "date_key"))
+        obs = frames[0]
+        for f in frames[1:]:
+            obs = obs.unionByName(f)
+        outside = obs.where(~in_calendar("date_key", start, end)).join(self.reaching_hospitals(), "fac_f", "left_semi")
+        return outside.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+            F.lit("fact_date_in_calendar").alias("check_name"), "violations"
+        )
+
     def validate(
         self, readmissions: bool = True, waits: bool = True, extra_checks: list[DataFrame] | None = None
     ) -> "QualityStar":
@@ -293,7 +325,7 @@ class QualityStar:
         """
         report = self.hospital_checks()
         if readmissions or waits:
-            report = report.unionByName(self.calendar_check(readmissions, waits))
+            report = report.unionByName(self.calendar_violations(readmissions, waits))
         for extra in extra_checks or []:
             report = report.unionByName(extra)
         enforce(report, "warehouse load")
