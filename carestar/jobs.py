@@ -250,8 +250,9 @@ def graph_edges(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def graph_match(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One-hop match; endpoint attributes travel with the edge-generating join, so edges are not re-joined."""
     nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
-    return graph.graph_match(nodes, graph.graph_edges(nodes))
+    return graph.match_rows(graph.transfer_pairs(nodes))
 
 
 def transfer_graph_build(spark: SparkSession, input_dir: str) -> DataFrame:

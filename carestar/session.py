@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from carestar import __version__
+
 OUTPUT_ROOT_CONF = "carestar.output.root"
 
 
@@ -36,7 +38,28 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/carestar-output"
 
 
+def recommended_conf(cores: int, input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a cluster with ``cores`` task slots reading about ``input_bytes``.
+
+    Shuffle partitions are sized so a partition holds about
+    ``target_partition_bytes`` (at least two per core); adaptive execution
+    coalesces small ones, splits skewed joins and turns joins into broadcasts
+    only after measuring a side at run time.
+    """
+    partitions = max(2 * cores, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.ansi.enabled": "true",
+    }
+
+
 def job_folder(spark: SparkSession, input_dir: str, job: str) -> str:
     """Stable output folder of one job over one input folder, so a rerun replaces its outputs."""
     tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/{tag}/{job}"
+    # versioned, so a stream never resumes from a checkpoint written by another release
+    return f"{output_root(spark)}/v{__version__}/{tag}/{job}"
