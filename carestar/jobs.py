@@ -96,6 +96,14 @@ def readmission_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
     return analyses.readmission_by_quarter(quality_star(spark, input_dir, waits=False))
 
 
+def readmission_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analyses.readmission_by_state(quality_star(spark, input_dir, waits=False))
+
+
+def er_wait_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+    return analyses.er_wait_by_quarter(quality_star(spark, input_dir, readmissions=False))
+
+
 def hospital_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     return analyses.hospital_scorecard(quality_star(spark, input_dir))
 

@@ -381,3 +381,63 @@ def quality_findings(star: QualityStar) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def readmission_by_state(star: QualityStar) -> DataFrame:
+    """Readmission scores per state of the fact rows' locations (case and trailing spaces ignored); highest mean first.
+
+    A state shows the smallest spelling among its fact rows' location rows.
+    """
+    spelled = star.hospital_locations.groupBy("fac_f").agg(F.min("state").alias("location_state"))
+    profile = star.hospital_profile.join(spelled, "fac_f")
+    rows = _weighted(readmission_partials(star).join(profile, "fac_f"))
+    s = rows.groupBy(fold("location_state").alias("_state")).agg(
+        F.min("location_state").alias("state"),
+        F.count(F.lit(1)).alias("total_hospitals"),
+        F.sum("w_n").cast("bigint").alias("fact_rows"),
+        F.sum("w_total").alias("w_total"),
+        F.sum("w_n").alias("w_n"),
+        F.min("low").alias("min_readmission_score"),
+        F.max("high").alias("max_readmission_score"),
+    )
+    return s.select(
+        "state",
+        "total_hospitals",
+        "fact_rows",
+        rounded_mean("w_total", "w_n", 5).alias("avg_readmission_score"),
+        "min_readmission_score",
+        "max_readmission_score",
+    ).orderBy(F.col("avg_readmission_score").desc())
+
+
+def er_wait_by_quarter(star: QualityStar) -> DataFrame:
+    """Emergency-department minutes per calendar quarter of the period end: fact rows, hospitals, mean, worst."""
+    calendar = date_dimension(star.hospitals.sparkSession, *star.calendar).select("date_key", "year", "quarter")
+    parts = (
+        star.wait_obs()
+        .where(F.col("integer_score").isNotNull())
+        .groupBy("fac_f", "date_key")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("integer_score").cast("bigint")).alias("total"),
+            F.max("integer_score").alias("high"),
+        )
+        .join(star.hospital_profile.select("fac_f", "fan_out"), "fac_f")
+    )
+    # the calendar has one row per day of a fixed span: a known size bound
+    rows = _weighted(parts.join(F.broadcast(calendar), "date_key"))
+    s = rows.groupBy("year", "quarter").agg(
+        F.sum("w_n").cast("bigint").alias("fact_rows"),
+        F.count_distinct("fac_f").alias("total_hospitals"),
+        F.sum("w_total").alias("w_total"),
+        F.sum("w_n").alias("w_n"),
+        F.max("high").alias("worst_er_wait_time"),
+    )
+    return s.select(
+        "year",
+        "quarter",
+        "fact_rows",
+        "total_hospitals",
+        rounded_mean("w_total", "w_n", 6).alias("avg_er_wait_time_minutes"),
+        "worst_er_wait_time",
+    ).orderBy("year", "quarter")
