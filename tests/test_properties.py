@@ -51,14 +51,26 @@ def test_results_do_not_depend_on_partitioning(spark, feeds):
         assert a == b
 
 
-def test_keys_are_dense_and_repeatable(spark):
-    # many identical rows, so the tie-breaker must spread a group of copies
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 7])
+def test_keys_are_dense_and_repeatable(spark, chunk_rows):
+    # many identical rows: groups of copies are split into chunks and spread
     df = spark.range(5000).select((F.col("id") % 3).alias("a"), F.lit("x").alias("b")).repartition(6)
     with TransientFolder(spark, tempfile.mkdtemp(prefix="carestar-keys-")) as tmp:
-        first = number_rows(df, "k", tmp.path("one")).collect()
-        second = number_rows(df.repartition(2), "k", tmp.path("two")).collect()
+        first = number_rows(df, "k", tmp.path("one"), chunk_rows=chunk_rows).collect()
+        second = number_rows(df.repartition(2), "k", tmp.path("two"), chunk_rows=chunk_rows).collect()
     keys = sorted(r["k"] for r in first)
     assert keys == list(range(1, 5001))
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     # content order: all a=0 rows first
     assert {r["a"] for r in first if r["k"] <= 1667} == {0}
+    assert sum(1 for r in first if r["a"] == 0) == 1667
+
+
+def test_keys_with_nulls_and_a_dominant_copy_group(spark):
+    rows = [(None, "b")] * 40 + [("a", None)] * 3 + [("a", "b")] * 2 + [(None, None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    with TransientFolder(spark, tempfile.mkdtemp(prefix="carestar-keys-")) as tmp:
+        got = sorted((r["k"], r["x"], r["y"]) for r in number_rows(df, "k", tmp.path("t"), chunk_rows=4).collect())
+    assert [k for k, _, _ in got] == list(range(1, 47))
+    assert got[0][1:] == (None, None)
+    assert {g[1:] for g in got[1:41]} == {(None, "b")}
