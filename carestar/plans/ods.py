@@ -33,6 +33,10 @@ HOSPITAL_WIDTHS = {
     "hospital_type": 100,
     "ownership_type": 150,
 }
+HOSPITAL_COLUMNS = [
+    "facility_id", "facility_name", "city", "state", "zip_code", "county",
+    "hospital_type", "ownership_type", "overall_rating",
+]
 HOSPITAL_REQUIRED = ["facility_id", "facility_name", "state"]
 OBSERVATION_REQUIRED = ["facility_id", "measure_id"]
 

@@ -86,6 +86,20 @@ class QualityStar:
         )
         return cls(hospitals, readmissions, waits, location_match, **kwargs)
 
+    @classmethod
+    def from_ods(
+        cls, hospitals: DataFrame, readmissions: DataFrame, wait_times: DataFrame,
+        location_match: str = "city_state", **kwargs,
+    ) -> "QualityStar":
+        """A star over already cleaned, typed tables (for example a published warehouse's ODS tables)."""
+        return cls(
+            hospitals.select(*ods.HOSPITAL_COLUMNS),
+            readmissions.select("facility_id", "measure_id", "compared_to_national", "score", "end_date"),
+            wait_times.select("facility_id", "measure_id", "wait_time_minutes", "end_date"),
+            location_match,
+            **kwargs,
+        )
+
     def with_location_match(self, location_match: str) -> "QualityStar":
         return QualityStar(
             self.hospitals, self.readmission_rows, self.wait_rows, location_match,

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.operators.integrity import null_counts
 from carestar.operators.keys import number_rows
@@ -44,6 +45,22 @@ WAREHOUSE_TABLES = [
 ]
 
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("fact_key", T.LongType()),
+        *[T.StructField(c, T.StringType()) for c in ["facility_id", "measure_id"]],
+        T.StructField("date_key", T.IntegerType()),
+        *[T.StructField(c, T.StringType()) for c in LOCATION_COLUMNS + OWNERSHIP_COLUMNS],
+        T.StructField("decimal_score", T.DecimalType(8, 2)),
+        T.StructField("integer_score", T.IntegerType()),
+        T.StructField("compared_to_national", T.StringType()),
+    ]
+)
+
+# Tables stored partitioned, so readers of one measure prune the other's files.
+PARTITION_COLUMNS = {"fact_hospital_quality": ["measure_id"]}
+
+
 @dataclass
 class Warehouse:
     """Paths of the published tables."""
@@ -54,9 +71,24 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table == "fact_hospital_quality":
+            # a fixed schema types the partition column and reads an empty fact too;
+            # partition columns come last when read back, so restore the column order
+            df = spark.read.schema(FACT_SCHEMA).parquet(self.path(table))
+            return df.select("fact_key", *FACT_COLUMNS)
         return spark.read.parquet(self.path(table))
 
 
+def star_from_warehouse(spark: SparkSession, warehouse: Warehouse, location_match: str = "city_state") -> QualityStar:
+    """Analyse a published warehouse from its typed ODS tables instead of re-parsing the feeds."""
+    return QualityStar.from_ods(
+        warehouse.read(spark, "ods_hospitals"),
+        warehouse.read(spark, "ods_readmissions"),
+        warehouse.read(spark, "ods_er_wait_times"),
+        location_match,
+    )
+
+
 def fact_rows(star: QualityStar) -> DataFrame:
     """The quality fact without its key: readmission rows and wait rows in one bag."""
     readm = star.fact_readmissions().withColumn("integer_score", F.lit(None).cast("int"))
@@ -99,7 +131,7 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
         builders = _lazy_tables(star, staging)
 
         def publish(table: str) -> None:
-            write_table(builders[table](), warehouse.path(table))
+            write_table(builders[table](), warehouse.path(table), PARTITION_COLUMNS.get(table))
 
         # the tables are independent; their Spark jobs run side by side
         with ThreadPoolExecutor(max_workers=min(len(wanted), MAX_CONCURRENT_WRITES)) as pool:

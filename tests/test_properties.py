@@ -74,3 +74,16 @@ def test_keys_with_nulls_and_a_dominant_copy_group(spark):
     assert [k for k, _, _ in got] == list(range(1, 47))
     assert got[0][1:] == (None, None)
     assert {g[1:] for g in got[1:41]} == {(None, "b")}
+
+
+def test_analyses_from_a_published_warehouse_match_the_feeds(spark):
+    from carestar.plans.warehouse import build_warehouse, star_from_warehouse
+
+    feeds = Feeds.from_dir(spark, data_dir("odd"))
+    star = QualityStar.from_feeds(feeds)
+    built = build_warehouse(star, tempfile.mkdtemp(prefix="carestar-wh-"))
+    stored = star_from_warehouse(spark, built)
+    for build in (analyses.readmission_by_rating, analyses.er_wait_by_cohort, analyses.high_rating_outliers):
+        a = sorted(map(tuple, build(star).collect()), key=repr)
+        b = sorted(map(tuple, build(stored).collect()), key=repr)
+        assert a == b
