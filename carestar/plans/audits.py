@@ -25,7 +25,7 @@ from carestar.functions import (
 )
 from carestar.operators.integrity import duplicate_keys, null_counts, overlong_values, unmatched_rows
 from carestar.plans import ods
-from carestar.plans.dimensions import LOCATION_COLUMNS, calendar_rows, folded_name
+from carestar.plans.dimensions import calendar_rows, folded_name
 from carestar.plans.star import QualityStar
 from carestar.sources.feeds import Feeds
 
@@ -303,5 +303,4 @@ __all__ = [
     "dropped_observation_audit",
     "integrity_report",
     "fact_date_orphans",
-    "LOCATION_COLUMNS",
 ]

@@ -13,7 +13,7 @@ from carestar.operators.integrity import IntegrityError
 from carestar.plans import analyses, graph
 from carestar.plans.star import QualityStar
 from carestar.plans.warehouse import WAREHOUSE_TABLES, build_warehouse
-from tests.golden import HOSPITALS, READMISSIONS, WAITS, golden_feeds, replace
+from tests.golden import HOSPITALS, READMISSIONS, golden_feeds, replace
 
 WORSE = "Underperforming (Worse than National)"
 OTHER = "Standard / Better"
