@@ -353,29 +353,46 @@ OWNERSHIP_FINDINGS = [
 
 
 def quality_findings(star: QualityStar) -> DataFrame:
-    """The headline findings in one table: nine (finding, value) rows, value NULL when its source row is missing."""
+    """The headline findings in one table: nine (finding, value) rows, value NULL when its source row is missing.
+
+    Each source analysis appears once in the plan and yields its findings as rows.
+    """
     value_type = "decimal(12,2)"
-    gap = rating_gap(readmission_by_rating(star))
-    outliers = outlier_count(star)
-    by_type = er_wait_by_hospital_type(star)
-    by_owner = readmission_by_ownership(star)
 
-    def one(df: DataFrame, finding: str, value) -> DataFrame:
-        return df.select(F.lit(finding).alias("finding"), value.cast(value_type).alias("value"))
+    def rows(df: DataFrame, findings: list[tuple[str, F.Column]]) -> DataFrame:
+        return df.select(
+            F.inline(
+                F.array(
+                    *[F.struct(F.lit(name).alias("finding"), value.cast(value_type).alias("value"))
+                      for name, value in findings]
+                )
+            )
+        )
 
-    def pick(df: DataFrame, finding: str, key: str, name: str, value: str) -> DataFrame:
-        return df.agg(F.max(F.when(fold(key) == name.lower(), F.col(value))).cast(value_type).alias("value")).select(
-            F.lit(finding).alias("finding"), "value"
+    def picked(df: DataFrame, key: str, value: str, findings: list[tuple[str, str]]) -> DataFrame:
+        one_row = df.agg(
+            *[F.max(F.when(fold(key) == match.lower(), F.col(value))).alias(name) for name, match in findings]
         )
+        return rows(one_row, [(name, F.col(name)) for name, _ in findings])
 
     frames = [
-        one(gap, "low_star_avg_readmission", F.col("low_star_avg")),
-        one(gap, "high_star_avg_readmission", F.col("high_star_avg")),
-        one(gap, "rating_gap_pct", F.col("gap_pct")),
-        one(outliers, "high_rated_worse_rows", F.col("outlier_rows")),
-        one(outliers, "high_rated_worse_hospitals", F.col("outlier_hospitals")),
-        *[pick(by_type, f, "hospital_type", n, "avg_er_wait_time_minutes") for f, n in WAIT_FINDINGS],
-        *[pick(by_owner, f, "ownership_type", n, "avg_readmission_score") for f, n in OWNERSHIP_FINDINGS],
+        rows(
+            rating_gap(readmission_by_rating(star)),
+            [
+                ("low_star_avg_readmission", F.col("low_star_avg")),
+                ("high_star_avg_readmission", F.col("high_star_avg")),
+                ("rating_gap_pct", F.col("gap_pct")),
+            ],
+        ),
+        rows(
+            outlier_count(star),
+            [
+                ("high_rated_worse_rows", F.col("outlier_rows")),
+                ("high_rated_worse_hospitals", F.col("outlier_hospitals")),
+            ],
+        ),
+        picked(er_wait_by_hospital_type(star), "hospital_type", "avg_er_wait_time_minutes", WAIT_FINDINGS),
+        picked(readmission_by_ownership(star), "ownership_type", "avg_readmission_score", OWNERSHIP_FINDINGS),
     ]
     out = frames[0]
     for f in frames[1:]:
