@@ -108,3 +108,21 @@ def test_registered_stream_jobs_match_batch(spark, name, body):
     actual = spark_rows(getattr(jobs, name)(spark, directory))
     expected = duckdb_rows(reference_sql(body), directory)
     assert_same_bag(actual, expected)
+
+
+def test_replayed_batch_is_idempotent_and_redeliveries_add_nothing(spark):
+    from carestar.streaming.feed_load import FeedLoader
+
+    table = spark.read.parquet(os.path.join(data_dir("sf0.001"), "feed_files.parquet"))
+    deliveries = [r[0] for r in table.select("delivery_id").distinct().orderBy("delivery_id").collect()]
+    first, rest = deliveries[: len(deliveries) // 2], deliveries[len(deliveries) // 2:]
+    out = tempfile.mkdtemp(prefix="carestar-replay-")
+    loader = FeedLoader(out)
+    batch0 = table.where(table.delivery_id.isin(first))
+    loader(batch0, 0)
+    loader(batch0, 0)  # replay after a failure before the batch was committed
+    loader(table.where(table.delivery_id.isin(rest)), 1)
+    loader(table, 2)  # every file delivered again later
+    loaded = spark_rows(feed_load.loaded_feed_rows(spark, out))
+    expected = duckdb_rows(reference_sql("incremental_feed_load"), data_dir("sf0.001"))
+    assert_same_bag(loaded, expected)
