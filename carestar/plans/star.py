@@ -171,13 +171,17 @@ class QualityStar:
             (h[folded_name("hospital_type")] == own["o_type"])
             & (h[folded_name("ownership_type")] == own["o_owner"]),
         )
+        columns = ["fac_f", "facility_id", "facility_name", "overall_rating", "hospital_type", "ownership_type"]
         loc = self._prefixed_locations()
-        matches = owned.join(loc, self._location_condition(owned, loc)).groupBy("fac_f").agg(
-            F.count(F.lit(1)).alias("fan_out")
+        if self.location_match == "city_state":
+            # k location rows per (city, state): count them once instead of joining every row
+            counts = loc.groupBy("l_city_folded", "l_state_folded").agg(F.count(F.lit(1)).alias("fan_out"))
+            return owned.join(counts, self._location_condition(owned, counts)).select(*columns, "fan_out")
+        # location rows are unique on all four folded columns: exactly one match
+        keys = loc.select(*[c for c in loc.columns if c.startswith("l_")])
+        return owned.join(keys, self._location_condition(owned, keys)).select(
+            *columns, F.lit(1).cast("bigint").alias("fan_out")
         )
-        return owned.select(
-            "fac_f", "facility_id", "facility_name", "overall_rating", "hospital_type", "ownership_type"
-        ).join(matches, "fac_f")
 
     @cached_property
     def hospital_locations(self) -> DataFrame:
