@@ -3,7 +3,7 @@
 Spark's ``avg`` of a decimal rounds to six places before any final cast, so a
 mean such as 0.004999975 would end as 0.01. Here the sum and the count stay
 exact and the quotient is rounded once, half away from zero, with integral
-division. A mean too large for the result type raises (ANSI casts).
+division. A mean too large for the result type fails the job.
 """
 
 from pyspark.sql import Column
@@ -33,4 +33,10 @@ def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int =
     negative = f"(({units} < 0) <> ({n} < 0))"
     quotient = f"(case when {negative} then -{magnitude} else {magnitude} end)"
     value = f"cast(cast({quotient} as decimal(38,0)) / {unit} as decimal({precision},{scale}))"
-    return F.expr(f"case when {denominator} <> 0 then {value} end")
+    # fail explicitly, whatever the session's ANSI setting, when the mean does not fit
+    too_large = f"{magnitude} >= {10 ** precision}"
+    message = f"'mean does not fit decimal({precision},{scale})'"
+    return F.expr(
+        f"case when {denominator} <> 0 then "
+        f"(case when {too_large} then raise_error({message}) else {value} end) end"
+    )

@@ -79,6 +79,20 @@ class Warehouse:
         return spark.read.parquet(self.path(table))
 
 
+def register_views(spark: SparkSession, warehouse: Warehouse, tables: list[str] | None = None) -> list[str]:
+    """Expose published tables as temporary views named after them, for ``spark.sql``."""
+    names = tables or WAREHOUSE_TABLES
+    for table in names:
+        warehouse.read(spark, table).createOrReplaceTempView(table)
+    return names
+
+
+def drop_views(spark: SparkSession, names: list[str]) -> None:
+    """Remove temporary views; the published tables stay untouched."""
+    for name in names:
+        spark.catalog.dropTempView(name)
+
+
 def star_from_warehouse(spark: SparkSession, warehouse: Warehouse, location_match: str = "city_state") -> QualityStar:
     """Analyse a published warehouse from its typed ODS tables instead of re-parsing the feeds."""
     return QualityStar.from_ods(

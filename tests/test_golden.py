@@ -7,7 +7,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.errors import SparkRuntimeException
 
 from carestar.operators.integrity import IntegrityError
 from carestar.plans import analyses, graph
@@ -146,10 +146,16 @@ def test_null_score_outlier_sorts_last(spark):
 
 def test_mean_overflow_fails(spark):
     s = star(spark, readmissions=replace(READMISSIONS, 1, 3, "1000.00"))
-    with pytest.raises(ArithmeticException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+    with pytest.raises(SparkRuntimeException, match="does not fit decimal"):
         analyses.readmission_by_rating(s).collect()
-    with pytest.raises(ArithmeticException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+    with pytest.raises(SparkRuntimeException, match="does not fit decimal"):
         analyses.readmission_by_ownership(s).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(SparkRuntimeException, match="does not fit decimal"):
+            analyses.readmission_by_rating(s).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
 def test_spelling_variants_change_nothing(spark):

@@ -77,7 +77,7 @@ def test_keys_with_nulls_and_a_dominant_copy_group(spark):
 
 
 def test_analyses_from_a_published_warehouse_match_the_feeds(spark):
-    from carestar.plans.warehouse import build_warehouse, star_from_warehouse
+    from carestar.plans.warehouse import build_warehouse, drop_views, register_views, star_from_warehouse
 
     feeds = Feeds.from_dir(spark, data_dir("odd"))
     star = QualityStar.from_feeds(feeds)
@@ -87,3 +87,10 @@ def test_analyses_from_a_published_warehouse_match_the_feeds(spark):
         a = sorted(map(tuple, build(star).collect()), key=repr)
         b = sorted(map(tuple, build(stored).collect()), key=repr)
         assert a == b
+    names = register_views(spark, built)
+    by_sql = spark.sql(
+        "SELECT measure_id, count(*) FROM fact_hospital_quality GROUP BY measure_id"
+    ).collect()
+    assert sum(r[1] for r in by_sql) == built.read(spark, "fact_hospital_quality").count()
+    drop_views(spark, names)
+    assert not spark.catalog.tableExists("fact_hospital_quality")
