@@ -335,16 +335,24 @@ class QualityStar:
         )
 
     def validate(
-        self, readmissions: bool = True, waits: bool = True, extra_checks: list[DataFrame] | None = None
+        self,
+        readmissions: bool = True,
+        waits: bool = True,
+        extra_checks: list[DataFrame] | None = None,
+        hospitals: bool = True,
     ) -> "QualityStar":
         """Fail unless the hospitals pass their checks and every fact date key is in the calendar.
 
         Runs as one Spark job over a bounded report (one row per check).
         """
-        report = self.hospital_checks()
+        reports = [self.hospital_checks()] if hospitals else []
         if readmissions or waits:
-            report = report.unionByName(self.calendar_violations(readmissions, waits))
-        for extra in extra_checks or []:
+            reports.append(self.calendar_violations(readmissions, waits))
+        reports.extend(extra_checks or [])
+        if not reports:
+            return self
+        report = reports[0]
+        for extra in reports[1:]:
             report = report.unionByName(extra)
         enforce(report, "warehouse load")
         return self

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestar.operators.integrity import null_counts
+from carestar.operators.integrity import enforce, null_counts
 from carestar.operators.keys import number_rows
 from carestar.operators.tables import TransientFolder, write_table
 from carestar.plans import ods
@@ -123,10 +123,26 @@ def observation_checks(observations: DataFrame, table: str) -> DataFrame:
     )
 
 
+def key_checks(df: DataFrame, key: str, table: str) -> DataFrame:
+    """(check_name, violations): rows whose surrogate key is NULL or shared with another row."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    bad = per_key.where(F.col(key).isNull() | (F.col("rows") > 1))
+    return bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit(f"{table}.{key}_unique").alias("check_name"), "violations"
+    )
+
+
+# Tables built from the hospital feed, so the hospital checks apply to them.
+HOSPITAL_BASED = {"ods_hospitals", "dim_hospital", "dim_location", "dim_ownership",
+                  "fact_hospital_quality", "fact_readmissions", "fact_er_wait_times"}
+
+
 def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None = None) -> Warehouse:
     """Validate, then write the requested tables (default: all nine) under ``out_dir``.
 
-    Fails with ``IntegrityError`` before writing anything when a check fails.
+    Every check runs before the first table is published; on a violation it
+    raises ``IntegrityError`` and writes nothing. Dense keys are assigned
+    through a run-owned transient folder that is removed afterwards.
     """
     spark = star.hospitals.sparkSession
     wanted = tables or WAREHOUSE_TABLES
@@ -139,18 +155,21 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
         readmissions=bool({"fact_hospital_quality", "fact_readmissions"} & set(wanted)),
         waits=bool({"fact_hospital_quality", "fact_er_wait_times"} & set(wanted)),
         extra_checks=checks,
+        hospitals=bool(HOSPITAL_BASED & set(wanted)),
     )
     warehouse = Warehouse(out_dir)
     with TransientFolder(spark, checkpoint_dir(spark)) as staging:
         builders = _lazy_tables(star, staging)
-
-        def publish(table: str) -> None:
-            write_table(builders[table](), warehouse.path(table), PARTITION_COLUMNS.get(table))
-
-        # the tables are independent; their Spark jobs run side by side
         with ThreadPoolExecutor(max_workers=min(len(wanted), MAX_CONCURRENT_WRITES)) as pool:
-            for done in [pool.submit(publish, t) for t in wanted]:
-                done.result()
+            # build every table first (keyed tables are sorted into the transient folder) ...
+            built = dict(zip(wanted, pool.map(lambda t: builders[t](), wanted)))
+            # ... check the hospital key on the keyed dimension before anything is published ...
+            if "dim_hospital" in built:
+                enforce(key_checks(built["dim_hospital"], "hospital_key", "dim_hospital"), "warehouse load")
+            # ... then publish; the tables are independent, so their jobs run side by side
+            done = [pool.submit(write_table, built[t], warehouse.path(t), PARTITION_COLUMNS.get(t)) for t in wanted]
+            for d in done:
+                d.result()
     return warehouse
 
 

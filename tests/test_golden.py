@@ -176,3 +176,14 @@ def test_header_only_feeds(spark):
     assert w.read(spark, "dim_date").count() == 2192
     assert w.read(spark, "dim_measure").count() == 2
     assert w.read(spark, "fact_hospital_quality").count() == 0
+
+
+def test_observation_table_ignores_hospital_key_problems(spark):
+    from carestar.plans.warehouse import build_warehouse as build
+
+    hospitals = HOSPITALS + [HOSPITALS[0]]
+    s = QualityStar.from_feeds(golden_feeds(spark, hospitals=hospitals))
+    w = build(s, tempfile.mkdtemp(prefix="carestar-ods-"), ["ods_readmissions"])
+    assert w.read(spark, "ods_readmissions").count() == 7
+    with pytest.raises(IntegrityError):
+        build(s, tempfile.mkdtemp(prefix="carestar-ods-"), ["ods_hospitals"])
