@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the analyses and audits return.
+"""Expected-result SQL (DuckDB dialect) stating what the analyses and audits return.
 
 Each ``sql/<name>.sql`` body follows the shared ``sql/quality_fact.sql``
 prefix, which computes the star literally: every fan-out row is materialised
@@ -36,7 +36,7 @@ FEED_LINE_BODIES = {
 }
 
 
-def reference_sql(body: str, location_match: str = "city_state") -> str:
+def expected_sql(body: str, location_match: str = "city_state") -> str:
     """The full statement for ``sql/<body>.sql`` over a fact built with ``location_match``."""
     parts = [quality_fact_prefix(location_match)]
     if body in FEED_LINE_BODIES:

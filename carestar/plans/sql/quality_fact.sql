@@ -1,5 +1,5 @@
 -- Typed hospitals, kept observations, dimensions and fact rows of the quality
--- star, computed row by row (each fan-out row materialised) as a reference.
+-- star, computed row by row (each fan-out row materialised) to state expected results.
 WITH
 hosp AS (
     SELECT facility_id, facility_name, city_town AS city, state, zip_code, county_parish AS county,

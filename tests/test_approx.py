@@ -7,7 +7,7 @@ import math
 import pytest
 
 from carestar import jobs
-from carestar.plans.reference_sql import quality_fact_prefix
+from carestar.plans.expected_sql import quality_fact_prefix
 from tests.conftest import data_dir, duckdb_rows
 
 

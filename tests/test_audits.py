@@ -1,11 +1,11 @@
-"""Audits and findings agree with the reference SQL."""
+"""Audits and findings agree with the expected-result SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from carestar import jobs
-from carestar.plans.reference_sql import reference_sql
+from carestar.plans.expected_sql import expected_sql
 from tests.conftest import assert_same_bag, data_dir, duckdb_rows, spark_rows
 
 NAMES = [
@@ -29,8 +29,8 @@ NAMES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     directory = data_dir(folder)
     actual = spark_rows(getattr(jobs, name)(spark, directory))
-    expected = duckdb_rows(reference_sql(name), directory)
+    expected = duckdb_rows(expected_sql(name), directory)
     assert_same_bag(actual, expected)

@@ -1,4 +1,4 @@
-"""Staging delivered CSV files: agreement with the reference SQL, quoting rules and file rejection."""
+"""Staging delivered CSV files: agreement with the expected-result SQL, quoting rules and file rejection."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 from carestar import jobs
 from carestar.operators.integrity import IntegrityError
 from carestar.plans import staging
-from carestar.plans.reference_sql import reference_sql
+from carestar.plans.expected_sql import expected_sql
 from carestar.sources.feed_lines import FEED_LINES_SCHEMA
 from carestar.sources.feeds import FEED_COLUMNS
 from tests.conftest import assert_same_bag, data_dir, duckdb_rows, spark_rows
@@ -21,10 +21,10 @@ NAMES = ["stage_hospitals", "stage_readmissions", "stage_timely_care", "malforme
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     directory = data_dir(folder)
     actual = spark_rows(getattr(jobs, name)(spark, directory))
-    expected = duckdb_rows(reference_sql(name), directory)
+    expected = duckdb_rows(expected_sql(name), directory)
     assert_same_bag(actual, expected)
 
 
@@ -83,7 +83,7 @@ def test_build_from_files_equals_build_over_staged_rows(spark):
     feeds = staging.feeds_from_files(feed_files, chosen)
     for name in FEED_COLUMNS:
         getattr(feeds, name).write.parquet(os.path.join(staged_dir, f"{name}.parquet"))
-    expected = duckdb_rows(reference_sql("warehouse_build"), staged_dir)
+    expected = duckdb_rows(expected_sql("warehouse_build"), staged_dir)
     assert len(actual) > 0
     assert_same_bag(actual, expected)
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from carestar import jobs
-from carestar.plans.reference_sql import reference_sql
+from carestar.plans.expected_sql import expected_sql
 from carestar.plans.star import QualityStar
 from carestar.sources.feed_lines import FEED_LINES_SCHEMA
 from carestar.sources.feeds import READMISSION_COLUMNS, TIMELY_CARE_COLUMNS, Feeds, feed_schema
@@ -30,10 +30,10 @@ def _land(table, key, landing: str, parts: list) -> None:
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
-def test_incremental_feed_load_matches_reference_sql(spark, folder):
+def test_incremental_feed_load_matches_expected_sql(spark, folder):
     directory = data_dir(folder)
     actual = spark_rows(jobs.incremental_feed_load(spark, directory))
-    expected = duckdb_rows(reference_sql("incremental_feed_load"), directory)
+    expected = duckdb_rows(expected_sql("incremental_feed_load"), directory)
     assert_same_bag(actual, expected)
 
 
@@ -56,7 +56,7 @@ def test_incremental_feed_load_survives_restart(spark):
     source = parquet_stream(spark, landing, FEED_LINES_SCHEMA, max_files_per_trigger=3)
     feed_load.start_feed_load(source, out + "/output", out + "/checkpoint").awaitTermination()
     actual = spark_rows(feed_load.loaded_feed_rows(spark, out + "/output"))
-    expected = duckdb_rows(reference_sql("incremental_feed_load"), directory)
+    expected = duckdb_rows(expected_sql("incremental_feed_load"), directory)
     assert_same_bag(actual, expected)
 
 
@@ -80,7 +80,7 @@ def test_wait_by_type_stream_survives_restart(spark):
     source = parquet_stream(spark, landing, schema, max_files_per_trigger=2)
     results.start_wait_by_type(star, source, out + "/result", out + "/checkpoint").awaitTermination()
     actual = spark_rows(results.read_result(spark, out + "/result"))
-    expected = duckdb_rows(reference_sql("er_wait_by_hospital_type"), directory)
+    expected = duckdb_rows(expected_sql("er_wait_by_hospital_type"), directory)
     assert_same_bag(actual, expected)
 
 
@@ -97,7 +97,7 @@ def test_outlier_alert_stream_survives_restart(spark):
     source = parquet_stream(spark, landing, schema, max_files_per_trigger=2)
     results.start_outlier_alerts(star, source, out + "/alerts", out + "/checkpoint").awaitTermination()
     actual = spark_rows(results.read_result(spark, out + "/alerts"))
-    expected = duckdb_rows(reference_sql("high_rating_outliers"), directory)
+    expected = duckdb_rows(expected_sql("high_rating_outliers"), directory)
     assert_same_bag(actual, expected)
 
 
@@ -106,7 +106,7 @@ def test_outlier_alert_stream_survives_restart(spark):
 def test_registered_stream_jobs_match_batch(spark, name, body):
     directory = data_dir("sf0.01")
     actual = spark_rows(getattr(jobs, name)(spark, directory))
-    expected = duckdb_rows(reference_sql(body), directory)
+    expected = duckdb_rows(expected_sql(body), directory)
     assert_same_bag(actual, expected)
 
 
@@ -124,5 +124,5 @@ def test_replayed_batch_is_idempotent_and_redeliveries_add_nothing(spark):
     loader(table.where(table.delivery_id.isin(rest)), 1)
     loader(table, 2)  # every file delivered again later
     loaded = spark_rows(feed_load.loaded_feed_rows(spark, out))
-    expected = duckdb_rows(reference_sql("incremental_feed_load"), data_dir("sf0.001"))
+    expected = duckdb_rows(expected_sql("incremental_feed_load"), data_dir("sf0.001"))
     assert_same_bag(loaded, expected)

@@ -1,11 +1,11 @@
-"""Published tables and the transfer graph agree with the reference SQL."""
+"""Published tables and the transfer graph agree with the expected-result SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from carestar import jobs
-from carestar.plans.reference_sql import reference_sql
+from carestar.plans.expected_sql import expected_sql
 from tests.conftest import assert_same_bag, data_dir, duckdb_rows, spark_rows
 
 CASES = [
@@ -29,18 +29,18 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,match", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, match):
+def test_matches_expected_sql(spark, folder, name, match):
     directory = data_dir(folder)
     actual = spark_rows(getattr(jobs, name)(spark, directory))
-    expected = duckdb_rows(reference_sql(name, match), directory)
+    expected = duckdb_rows(expected_sql(name, match), directory)
     assert_same_bag(actual, expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
-def test_exact_build_matches_reference_sql(spark, folder):
+def test_exact_build_matches_expected_sql(spark, folder):
     directory = data_dir(folder)
     actual = spark_rows(jobs.warehouse_build_exact(spark, directory))
-    expected = duckdb_rows(reference_sql("warehouse_build", "exact"), directory)
+    expected = duckdb_rows(expected_sql("warehouse_build", "exact"), directory)
     assert_same_bag(actual, expected)
 
 
