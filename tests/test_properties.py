@@ -94,3 +94,25 @@ def test_analyses_from_a_published_warehouse_match_the_feeds(spark):
     assert sum(r[1] for r in by_sql) == built.read(spark, "fact_hospital_quality").count()
     drop_views(spark, names)
     assert not spark.catalog.tableExists("fact_hospital_quality")
+
+
+def test_results_do_not_depend_on_broadcasting(spark, feeds):
+    """With broadcasts disabled every join is a sort-merge join, as for large hospital tables."""
+    builds = (analyses.readmission_by_rating, analyses.er_wait_by_cohort, analyses.high_rating_outliers,
+              analyses.readmission_by_quarter)
+    expected = [sorted(map(tuple, b(QualityStar.from_feeds(feeds)).collect()), key=repr) for b in builds]
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        actual = [sorted(map(tuple, b(QualityStar.from_feeds(feeds)).collect()), key=repr) for b in builds]
+        plan = analyses.readmission_by_rating(QualityStar.from_feeds(feeds))._jdf.queryExecution().executedPlan()
+        assert "SortMergeJoin" in plan.toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert actual == expected
