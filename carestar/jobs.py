@@ -35,80 +35,98 @@ def quality_star(
 
 
 def readmission_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission scores per star rating (hospitals, exact mean, min, max), highest rating first."""
     return analyses.readmission_by_rating(quality_star(spark, input_dir, waits=False))
 
 
 def flagship_readmission_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
-    """From the hospital and readmission feeds straight to readmission scores by star rating."""
+    """From the hospital and readmission feeds straight to readmission scores by star rating, after the hospital checks."""
     return analyses.readmission_by_rating(quality_star(spark, input_dir, waits=False))
 
 
 def readmission_by_rating_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission scores per star rating on a fact without location fan-out (one fact row per observation)."""
     return analyses.readmission_by_rating(quality_star(spark, input_dir, "exact", waits=False))
 
 
 def approx_hospitals_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission scores per star rating with a HyperLogLog estimate of distinct hospitals, for very large facts."""
     return analyses.approx_hospitals_by_rating(quality_star(spark, input_dir, waits=False))
 
 
 def readmission_by_ownership(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission scores per ownership type, lowest mean first."""
     return analyses.readmission_by_ownership(quality_star(spark, input_dir, waits=False))
 
 
 def er_wait_by_hospital_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emergency-department minutes per hospital type: hospitals, exact mean and worst value."""
     return analyses.er_wait_by_hospital_type(quality_star(spark, input_dir, readmissions=False))
 
 
 def approx_wait_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of emergency-department minutes per hospital type."""
     return analyses.approx_wait_quantiles(quality_star(spark, input_dir, readmissions=False))
 
 
 def er_wait_by_cohort(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emergency minutes of hospitals worse than national on readmission against all other rated comparisons."""
     return analyses.er_wait_by_cohort(quality_star(spark, input_dir))
 
 
 def er_wait_by_cohort_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The cohort comparison on a fact without location fan-out."""
     return analyses.er_wait_by_cohort(quality_star(spark, input_dir, "exact"))
 
 
 def cohort_pair_weights(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per hospital, the readmission-and-wait row pairs it adds to the cohort comparison (its weight)."""
     return analyses.cohort_pair_weights(quality_star(spark, input_dir))
 
 
 def high_rating_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission fact rows of hospitals rated four stars or more that are worse than national."""
     return analyses.high_rating_outliers(quality_star(spark, input_dir, waits=False))
 
 
 def outlier_count(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number of high-rating outlier fact rows and of distinct hospitals among them."""
     return analyses.outlier_count(quality_star(spark, input_dir, waits=False))
 
 
 def outlier_count_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The outlier counts on a fact without location fan-out."""
     return analyses.outlier_count(quality_star(spark, input_dir, "exact", waits=False))
 
 
 def rating_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Relative gap, in percent, between the one-star and five-star mean readmission scores."""
     star = quality_star(spark, input_dir, waits=False)
     return analyses.rating_gap(analyses.readmission_by_rating(star))
 
 
 def readmission_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission fact rows, hospitals and mean score per calendar quarter of the period end."""
     return analyses.readmission_by_quarter(quality_star(spark, input_dir, waits=False))
 
 
 def readmission_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission fact rows, hospitals and scores per state of the fact rows' locations."""
     return analyses.readmission_by_state(quality_star(spark, input_dir, waits=False))
 
 
 def er_wait_by_quarter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emergency-department minutes per calendar quarter of the period end."""
     return analyses.er_wait_by_quarter(quality_star(spark, input_dir, readmissions=False))
 
 
 def hospital_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per hospital in the fact: rating, fact rows and mean of each measure, and whether any comparison is worse."""
     return analyses.hospital_scorecard(quality_star(spark, input_dir))
 
 
 def quality_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The headline findings in one table of nine (finding, value) rows."""
     return analyses.quality_findings(quality_star(spark, input_dir))
 
 
@@ -120,59 +138,73 @@ def _feeds(spark: SparkSession, input_dir: str) -> Feeds:
 
 
 def duplicate_facility_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Primary-key check of the hospital feed: facility ids that are NULL or occur more than once."""
     return audits.duplicate_facility_ids(_feeds(spark, input_dir))
 
 
 def missing_required_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number of NULL rows in every required feed column."""
     return audits.missing_required_fields(_feeds(spark, input_dir))
 
 
 def overlong_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Feed values wider than the typed warehouse column they load into, per checked column."""
     return audits.overlong_feed_values(_feeds(spark, input_dir))
 
 
 def orphan_observations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Kept-measure observations whose facility is not in the hospital feed."""
     return audits.orphan_observations(_feeds(spark, input_dir))
 
 
 def duplicate_observations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Exact repeated rows in the two observation feeds (which the warehouse keeps)."""
     return audits.duplicate_observations(_feeds(spark, input_dir))
 
 
 def text_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hospital attribute values spelled several ways that differ only in case or trailing spaces."""
     return audits.text_variant_groups(_feeds(spark, input_dir))
 
 
 def measure_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per measure of both observation feeds: rows, hospitals and how scores split into numbers, sentinels, missing and junk."""
     return audits.measure_profile(_feeds(spark, input_dir))
 
 
 def score_value_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How every distinct raw score text reads as a decimal rate and as integer minutes."""
     return audits.score_value_dictionary(_feeds(spark, input_dir))
 
 
 def end_date_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How every distinct raw end date parses, its calendar key and whether it is in the calendar."""
     return audits.end_date_dictionary(_feeds(spark, input_dir))
 
 
 def calendar_from_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Calendar spanning the observed period end dates of the kept observations."""
     return audits.calendar_from_data(QualityStar.from_feeds(_feeds(spark, input_dir)))
 
 
 def location_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per hospital with a city: location rows its city and state match, and the fact rows that makes."""
     return audits.location_fanout_audit(QualityStar.from_feeds(_feeds(spark, input_dir)))
 
 
 def dropped_observation_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hospitals whose observations never reach the fact because city, type or ownership is missing."""
     return audits.dropped_observation_audit(QualityStar.from_feeds(_feeds(spark, input_dir)))
 
 
 def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every load check with its number of violating rows, without failing."""
     feeds = _feeds(spark, input_dir)
     return audits.integrity_report(QualityStar.from_feeds(feeds), feeds)
 
 
 def fact_date_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fact rows whose date key has no calendar row (a non-empty result fails the fact load)."""
     return audits.fact_date_orphans(QualityStar.from_feeds(_feeds(spark, input_dir)))
 
 
@@ -190,31 +222,37 @@ def ods_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def ods_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the typed readmission observations of known hospitals with dense observation ids."""
     return _publish(spark, input_dir, "ods_readmissions", ["ods_readmissions"]).read(spark, "ods_readmissions")
 
 
 def ods_er_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the typed emergency-department observations of known hospitals with dense observation ids."""
     return _publish(spark, input_dir, "ods_er_wait_times", ["ods_er_wait_times"]).read(spark, "ods_er_wait_times")
 
 
 def dim_hospital(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the hospital dimension (dense hospital keys, checked unique)."""
     return _publish(spark, input_dir, "dim_hospital", ["dim_hospital"]).read(spark, "dim_hospital")
 
 
 def dim_location(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the location dimension: distinct city, state, ZIP and county of hospitals with a city."""
     return _publish(spark, input_dir, "dim_location", ["dim_location"]).read(spark, "dim_location")
 
 
 def dim_ownership(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the ownership dimension: distinct hospital type and ownership where the type is present."""
     return _publish(spark, input_dir, "dim_ownership", ["dim_ownership"]).read(spark, "dim_ownership")
 
 
 def fact_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Readmission fact rows, written only when every date key is in the calendar."""
+    """Write the readmission fact rows, only when every date key is in the calendar."""
     return _publish(spark, input_dir, "fact_readmissions", ["fact_readmissions"]).read(spark, "fact_readmissions")
 
 
 def fact_er_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the wait-time fact rows, only when every date key is in the calendar."""
     return _publish(spark, input_dir, "fact_er_wait_times", ["fact_er_wait_times"]).read(
         spark, "fact_er_wait_times"
     )
@@ -250,7 +288,7 @@ def graph_nodes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def graph_edges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Write the edge table of the transfer graph; returns it."""
+    """Write the edge table of the transfer graph (low-rated to high-rated hospitals of a state); returns it."""
     nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
     path = job_folder(spark, input_dir, "graph_edges") + "/graph_edges"
     write_table(graph.graph_edges(nodes), path)
@@ -258,7 +296,7 @@ def graph_edges(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def graph_match(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One-hop match; endpoint attributes travel with the edge-generating join, so edges are not re-joined."""
+    """One-hop match over the transfer graph with both hospitals' names and ratings."""
     nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))
     return graph.match_rows(graph.transfer_pairs(nodes))
 
@@ -274,10 +312,12 @@ def transfer_graph_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def edge_count_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per state, the hospitals that can send and receive transfers and the edges they make."""
     return graph.edge_count_by_state(graph.graph_nodes(_validated_hospitals(spark, input_dir)))
 
 
 def hub_inbound_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per receiving hub, how many low-rated hospitals of its state could transfer to it."""
     return graph.hub_inbound_transfers(graph.graph_nodes(_validated_hospitals(spark, input_dir)))
 
 
@@ -289,28 +329,32 @@ def _feed_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stage_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse delivered hospital CSV files into the 38-column text feed."""
     return staging.stage(_feed_files(spark, input_dir), "hospital_general")
 
 
 def stage_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse delivered readmission CSV files into the 20-column text feed."""
     return staging.stage(_feed_files(spark, input_dir), "unplanned_visits")
 
 
 def stage_timely_care(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse delivered timely-care CSV files into the 16-column text feed."""
     return staging.stage(_feed_files(spark, input_dir), "timely_care")
 
 
 def malformed_feed_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delivered feed lines that do not parse into their feed's number of fields."""
     return staging.malformed_feed_lines(_feed_files(spark, input_dir))
 
 
 def feed_csv_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Write the three staged feeds and report per delivered file whether it loaded."""
+    """Write the three staged feeds and a per-file report of deliveries, status and row counts."""
     return staging.ingest(spark, _feed_files(spark, input_dir), job_folder(spark, input_dir, "feed_csv_ingest"))
 
 
 def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[str, str] | None = None) -> DataFrame:
-    """Stage one file per feed (default: the latest loadable one) and build the warehouse from it."""
+    """Stage one delivered file per feed (default: the latest loadable one) and build the warehouse from it."""
     feed_files = _feed_files(spark, input_dir)
     chosen = files or staging.latest_loadable_files(feed_files)
     star = QualityStar.from_feeds(staging.feeds_from_files(feed_files, chosen))
@@ -322,7 +366,7 @@ def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[
 
 
 def incremental_feed_load(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stream feed_files into the staged feeds (each file once), then return everything loaded."""
+    """Stream feed files into the staged feeds, each file once, restartable; returns everything loaded."""
     folder = job_folder(spark, input_dir, "incremental_feed_load")
     lines = parquet_stream(spark, input_dir.rstrip("/") + "/feed_files.parquet", FEED_LINES_SCHEMA)
     feed_load.start_feed_load(lines, folder + "/output", folder + "/checkpoint").awaitTermination()
@@ -330,7 +374,7 @@ def incremental_feed_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stream_er_wait_by_hospital_type(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stream timely_care against the fixed hospital table; return the up-to-date wait summary by type."""
+    """Keep emergency minutes by hospital type current while wait-time rows stream in."""
     folder = job_folder(spark, input_dir, "stream_er_wait_by_hospital_type")
     star = QualityStar.from_feeds(_feeds(spark, input_dir)).validate(readmissions=False, waits=False)
     source = parquet_stream(spark, input_dir.rstrip("/") + "/timely_care.parquet", feed_schema(TIMELY_CARE_COLUMNS))
@@ -339,7 +383,7 @@ def stream_er_wait_by_hospital_type(spark: SparkSession, input_dir: str) -> Data
 
 
 def stream_outlier_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Stream unplanned_visits against the fixed hospital table; return every alert emitted so far."""
+    """Append an alert per high-rating outlier fact row as readmission rows stream in."""
     folder = job_folder(spark, input_dir, "stream_outlier_alerts")
     star = QualityStar.from_feeds(_feeds(spark, input_dir)).validate(readmissions=False, waits=False)
     source = parquet_stream(
