@@ -40,7 +40,10 @@ def readmission_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def flagship_readmission_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
-    """From the hospital and readmission feeds straight to readmission scores by star rating, after the hospital checks."""
+    """From the hospital and readmission feeds straight to readmission scores by star rating.
+
+    The hospital table is checked first; the job fails when a check fails.
+    """
     return analyses.readmission_by_rating(quality_star(spark, input_dir, waits=False))
 
 
@@ -168,7 +171,10 @@ def text_variant_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def measure_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per measure of both observation feeds: rows, hospitals and how scores split into numbers, sentinels, missing and junk."""
+    """Per measure of both observation feeds: rows, hospitals and how scores split by kind.
+
+    Kinds: numbers, the 'Not Available' sentinel, missing and junk.
+    """
     return audits.measure_profile(_feeds(spark, input_dir))
 
 

@@ -154,7 +154,10 @@ def _scores(feeds: Feeds) -> DataFrame:
 
 
 def measure_profile(feeds: Feeds) -> DataFrame:
-    """Per feed and exact measure code: rows, hospitals and how scores split into numeric, sentinel, missing, invalid."""
+    """Per feed and exact measure code: rows, hospitals and score kinds.
+
+    Kinds: numeric, sentinel, missing and invalid; they sum to the rows.
+    """
     rows = _scores(feeds).withColumn("kind", score_kind("score"))
     return rows.groupBy("feed", "measure_id").agg(
         F.count(F.lit(1)).alias("rows"),

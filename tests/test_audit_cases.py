@@ -21,7 +21,9 @@ def test_key_and_presence_checks(spark):
     feeds = _feeds(spark)
     dups = {(r["facility_id"], r["rows"]) for r in audits.duplicate_facility_ids(feeds).collect()}
     assert dups == {("010001", 2), (None, 1)}
-    missing = {(r["table_name"], r["column_name"]): r["null_rows"] for r in audits.missing_required_fields(feeds).collect()}
+    missing = {
+        (r["table_name"], r["column_name"]): r["null_rows"] for r in audits.missing_required_fields(feeds).collect()
+    }
     assert len(missing) == 7
     assert missing[("hospital_general", "facility_id")] == 1
     assert missing[("hospital_general", "facility_name")] == 1
