@@ -67,10 +67,9 @@ def known_facility_rows(observations: DataFrame, hospitals: DataFrame) -> DataFr
     return observations.join(keys, fold(observations["facility_id"]) == F.col("_hospital"), "left_semi")
 
 
-def clean_readmissions(unplanned_visits: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """ods_readmissions without its observation_id."""
-    kept = known_facility_rows(measure_rows(unplanned_visits, READMISSION_MEASURE), hospitals)
-    return kept.select(
+def typed_readmissions(unplanned_visits: DataFrame) -> DataFrame:
+    """Rows of the readmission measure with a typed comparison, score and period end (all facilities)."""
+    return measure_rows(unplanned_visits, READMISSION_MEASURE).select(
         "facility_id",
         "measure_id",
         without_sentinel("compared_to_national").alias("compared_to_national"),
@@ -79,12 +78,21 @@ def clean_readmissions(unplanned_visits: DataFrame, hospitals: DataFrame) -> Dat
     )
 
 
-def clean_wait_times(timely_care: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """ods_er_wait_times without its observation_id."""
-    kept = known_facility_rows(measure_rows(timely_care, WAIT_MEASURE), hospitals)
-    return kept.select(
+def typed_wait_times(timely_care: DataFrame) -> DataFrame:
+    """Rows of the emergency median-time measure as integer minutes with a typed period end (all facilities)."""
+    return measure_rows(timely_care, WAIT_MEASURE).select(
         "facility_id",
         "measure_id",
         parse_int("score").alias("wait_time_minutes"),
         parse_date("end_date").alias("end_date"),
     )
+
+
+def clean_readmissions(unplanned_visits: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """ods_readmissions without its observation_id."""
+    return known_facility_rows(typed_readmissions(unplanned_visits), hospitals)
+
+
+def clean_wait_times(timely_care: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """ods_er_wait_times without its observation_id."""
+    return known_facility_rows(typed_wait_times(timely_care), hospitals)

@@ -71,19 +71,8 @@ class QualityStar:
     @classmethod
     def from_feeds(cls, feeds: Feeds, location_match: str = "city_state", **kwargs) -> "QualityStar":
         hospitals = ods.clean_hospitals(feeds.hospital_general)
-        readmissions = ods.measure_rows(feeds.unplanned_visits, ods.READMISSION_MEASURE).select(
-            "facility_id",
-            "measure_id",
-            ods.without_sentinel("compared_to_national").alias("compared_to_national"),
-            ods.parse_decimal("score", 8, 2).alias("score"),
-            ods.parse_date("end_date").alias("end_date"),
-        )
-        waits = ods.measure_rows(feeds.timely_care, ods.WAIT_MEASURE).select(
-            "facility_id",
-            "measure_id",
-            ods.parse_int("score").alias("wait_time_minutes"),
-            ods.parse_date("end_date").alias("end_date"),
-        )
+        readmissions = ods.typed_readmissions(feeds.unplanned_visits)
+        waits = ods.typed_wait_times(feeds.timely_care)
         return cls(hospitals, readmissions, waits, location_match, **kwargs)
 
     @classmethod
@@ -199,17 +188,20 @@ class QualityStar:
 
     # Observations ---------------------------------------------------------------
 
-    def readmission_obs(self) -> DataFrame:
-        """Typed readmission rows with the folded facility and the date key."""
-        return self.readmission_rows.select(
+    def readmission_obs(self, rows: DataFrame | None = None) -> DataFrame:
+        """Typed readmission rows (default: the star's own) with the folded facility and the date key."""
+        rows = self.readmission_rows if rows is None else rows
+        return rows.select(
             fold("facility_id").alias("fac_f"),
             keyed_date("end_date", self.default_date_key).alias("date_key"),
             F.col("score").alias("decimal_score"),
             "compared_to_national",
         )
 
-    def wait_obs(self) -> DataFrame:
-        return self.wait_rows.select(
+    def wait_obs(self, rows: DataFrame | None = None) -> DataFrame:
+        """Typed wait-time rows (default: the star's own) with the folded facility and the date key."""
+        rows = self.wait_rows if rows is None else rows
+        return rows.select(
             fold("facility_id").alias("fac_f"),
             keyed_date("end_date", self.default_date_key).alias("date_key"),
             F.col("wait_time_minutes").alias("integer_score"),

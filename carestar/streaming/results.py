@@ -34,28 +34,10 @@ def _calendar_guard(star: QualityStar) -> F.Column:
     return F.when(outside, F.raise_error(F.lit("fact date key outside the calendar"))).otherwise(F.lit(True))
 
 
-def typed_waits(star: QualityStar, timely_care: DataFrame) -> DataFrame:
-    rows = ods.measure_rows(timely_care, ods.WAIT_MEASURE).select(
-        "facility_id", "measure_id",
-        ods.parse_int("score").alias("wait_time_minutes"), ods.parse_date("end_date").alias("end_date"),
-    )
-    return QualityStar(star.hospitals, star.readmission_rows, rows, star.location_match, star.calendar,
-                       star.default_date_key).wait_obs()
-
-
-def typed_readmissions(star: QualityStar, unplanned_visits: DataFrame) -> DataFrame:
-    rows = ods.measure_rows(unplanned_visits, ods.READMISSION_MEASURE).select(
-        "facility_id", "measure_id",
-        ods.without_sentinel("compared_to_national").alias("compared_to_national"),
-        ods.parse_decimal("score", 8, 2).alias("score"), ods.parse_date("end_date").alias("end_date"),
-    )
-    return QualityStar(star.hospitals, rows, star.wait_rows, star.location_match, star.calendar,
-                       star.default_date_key).readmission_obs()
-
-
 def wait_state(star: QualityStar, timely_care_stream: DataFrame) -> DataFrame:
     """Streaming aggregate per (hospital type, facility): fact rows with minutes, minute total, maximum."""
-    rows = typed_waits(star, timely_care_stream).join(star.hospital_profile, "fac_f").where(_calendar_guard(star))
+    waits = star.wait_obs(ods.typed_wait_times(timely_care_stream))
+    rows = waits.join(star.hospital_profile, "fac_f").where(_calendar_guard(star))
     k = F.col("fan_out")
     return rows.groupBy(fold("hospital_type").alias("_type"), "fac_f").agg(
         F.min("hospital_type").alias("hospital_type"),
@@ -110,7 +92,7 @@ def start_wait_by_type(star: QualityStar, timely_care_stream: DataFrame, result_
 def outlier_alerts(star: QualityStar, unplanned_visits_stream: DataFrame,
                    min_rating: int = analyses.DEFAULT_MIN_RATING) -> DataFrame:
     """Streaming high-rating outlier fact rows (same columns as the batch listing)."""
-    obs = typed_readmissions(star, unplanned_visits_stream)
+    obs = star.readmission_obs(ods.typed_readmissions(unplanned_visits_stream))
     rows = obs.join(star.hospital_resolution, "fac_f").where(_calendar_guard(star))
     alerts = rows.where((F.col("overall_rating") >= min_rating) & mentions_worse("compared_to_national"))
     return alerts.select(
