@@ -116,3 +116,27 @@ def test_results_do_not_depend_on_broadcasting(spark, feeds):
             else:
                 spark.conf.set(k, v)
     assert actual == expected
+
+
+def test_transient_folder_removes_only_itself(spark):
+    import os
+
+    parent = tempfile.mkdtemp(prefix="carestar-parent-")
+    keep = os.path.join(parent, "keep.txt")
+    with open(keep, "w") as fh:
+        fh.write("shared data, not ours")
+    with TransientFolder(spark, parent) as tmp:
+        spark.range(10).write.parquet(tmp.path("t"))
+        assert os.path.isdir(tmp.root.removeprefix("file:"))
+    assert not os.path.exists(tmp.root.removeprefix("file:"))
+    assert os.path.exists(keep)
+
+
+def test_recommended_conf_sizes_partitions():
+    from carestar.session import recommended_conf
+
+    small = recommended_conf(cores=16, input_bytes=1 << 20)
+    large = recommended_conf(cores=8000, input_bytes=100 * (1 << 40))
+    assert int(small["spark.sql.shuffle.partitions"]) == 32
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
