@@ -225,7 +225,7 @@ def high_rating_outliers(star: QualityStar, min_rating: int = DEFAULT_MIN_RATING
     """
     obs = star.readmission_obs().where(mentions_worse("compared_to_national"))
     resolution = star.hospital_resolution.where(F.col("overall_rating") >= min_rating)
-    rows = obs.join(resolution, "fac_f")
+    rows = star.resolve_rows(obs, resolution)
     return rows.select(
         "facility_id",
         "facility_name",

@@ -14,7 +14,8 @@ observation stands for ``fan_out`` fact rows. Aggregations first reduce the
 observations per facility (map-side partial aggregation collapses a facility
 holding a large share of the rows), join the small per-facility result to the
 profile and weight by ``fan_out``. Row-level outputs (the fact itself, outlier
-listings) expand through ``hospital_resolution``.
+listings) expand through ``hospital_resolution`` with ``resolve_rows``, which
+splits facilities holding very many rows over several join tasks.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ from carestar.sources.feeds import Feeds
 
 LOCATION_MATCHES = ("city_state", "exact")
 
+# A facility with more observation rows than this is split over several join tasks.
+DEFAULT_HOT_ROWS = 5_000_000
+
 
 class QualityStar:
     """Typed hospitals and observations plus the rules that turn them into fact rows.
@@ -58,6 +62,7 @@ class QualityStar:
         location_match: str = "city_state",
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
         default_date_key: int = DEFAULT_DATE_KEY,
+        hot_rows: int = DEFAULT_HOT_ROWS,
     ):
         if location_match not in LOCATION_MATCHES:
             raise ValueError(f"location_match must be one of {LOCATION_MATCHES}")
@@ -67,6 +72,7 @@ class QualityStar:
         self.location_match = location_match
         self.calendar = calendar
         self.default_date_key = default_date_key
+        self.hot_rows = hot_rows
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, location_match: str = "city_state", **kwargs) -> "QualityStar":
@@ -92,7 +98,7 @@ class QualityStar:
     def with_location_match(self, location_match: str) -> "QualityStar":
         return QualityStar(
             self.hospitals, self.readmission_rows, self.wait_rows, location_match,
-            self.calendar, self.default_date_key,
+            self.calendar, self.default_date_key, self.hot_rows,
         )
 
     # ODS tables -----------------------------------------------------------------
@@ -209,9 +215,36 @@ class QualityStar:
 
     # Fact rows ------------------------------------------------------------------
 
+    def resolve_rows(self, obs: DataFrame, resolution: DataFrame | None = None) -> DataFrame:
+        """Join observation rows to hospital-grain rows on ``fac_f``, splitting hot facilities.
+
+        Rows are counted per facility first (combined map-side). A facility
+        with more than ``hot_rows`` rows is hot: its observations are spread
+        over ``ceil(rows / hot_rows)`` salts by a hash of their content, and
+        its hospital rows are repeated once per salt, so no join task receives
+        more than about ``hot_rows`` rows of one facility. The hot table holds
+        at most total_rows / hot_rows entries, a bound that makes broadcasting
+        it safe. Everything is deterministic, so recomputed tasks agree.
+        """
+        resolution = self.hospital_resolution if resolution is None else resolution
+        hot = (
+            obs.groupBy("fac_f")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > self.hot_rows)
+            .select("fac_f", F.ceil(F.col("_rows") / self.hot_rows).cast("int").alias("_salts"))
+        )
+        hot = F.broadcast(hot)
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+        salted_obs = obs.join(hot, "fac_f", "left").select(
+            *obs.columns, F.pmod(F.xxhash64(*obs.columns), salts).cast("int").alias("_salt")
+        )
+        repeated = resolution.join(hot, "fac_f", "left").select(
+            *resolution.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        )
+        return salted_obs.join(repeated, ["fac_f", "_salt"]).drop("_salt")
+
     def _expand(self, obs: DataFrame, measure_id: str) -> DataFrame:
-        res = self.hospital_resolution
-        return obs.join(res, "fac_f").withColumn("measure_id", F.lit(measure_id))
+        return self.resolve_rows(obs).withColumn("measure_id", F.lit(measure_id))
 
     def fact_readmissions(self) -> DataFrame:
         """fact_readmissions rows (before the calendar check)."""

@@ -10,7 +10,8 @@ it would fail the batch load.
   state is bounded by the number of hospitals, not by the stream. Every
   micro-batch rolls the full state up per type and replaces the result.
 * Outlier alerts: every qualifying readmission fact row is appended once to
-  a file sink, whose commit log makes the output exactly-once.
+  a file sink, whose commit log makes the output exactly-once. The join to
+  the hospital side is per micro-batch, so its size is bounded by the batch.
 """
 
 from __future__ import annotations

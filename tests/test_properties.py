@@ -140,3 +140,15 @@ def test_recommended_conf_sizes_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 32
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_splitting_hot_facilities_changes_no_row(spark, feeds):
+    """With a tiny threshold every facility is hot and spread over salts; the fact stays the same bag."""
+    normal = QualityStar.from_feeds(feeds)
+    split = QualityStar.from_feeds(feeds, hot_rows=3)
+    for build in (lambda s: s.fact_readmissions(), lambda s: s.fact_wait_times(), analyses.high_rating_outliers):
+        a = sorted(map(tuple, build(normal).collect()), key=repr)
+        b = sorted(map(tuple, build(split).collect()), key=repr)
+        assert a == b
+    text = split.fact_readmissions()._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in text
