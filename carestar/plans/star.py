@@ -216,32 +216,47 @@ class QualityStar:
     # Fact rows ------------------------------------------------------------------
 
     def resolve_rows(self, obs: DataFrame, resolution: DataFrame | None = None) -> DataFrame:
-        """Join observation rows to hospital-grain rows on ``fac_f``, splitting hot facilities.
-
-        Rows are counted per facility first (combined map-side). A facility
-        with more than ``hot_rows`` rows is hot: its observations are spread
-        over ``ceil(rows / hot_rows)`` salts by a hash of their content, and
-        its hospital rows are repeated once per salt, so no join task receives
-        more than about ``hot_rows`` rows of one facility. The hot table holds
-        at most total_rows / hot_rows entries, a bound that makes broadcasting
-        it safe. Everything is deterministic, so recomputed tasks agree.
+        """Join observation rows to hospital-grain rows on ``fac_f``, splitting hot facilities and copies.
+
+        Identical observation rows are first collapsed to one row with a copy
+        count (combined map-side), and a large group of copies is cut into
+        chunks of at most ``hot_rows`` copies. A facility with more than
+        ``hot_rows`` rows is hot: its chunks are spread over
+        ``ceil(rows / hot_rows)`` salts by a hash of their content and chunk
+        number, and its hospital rows are repeated once per salt. The hot
+        table holds at most total_rows / hot_rows entries, a bound that makes
+        broadcasting it safe. After the join each chunk expands back into its
+        copies. Every step is deterministic, so recomputed tasks agree.
         """
         resolution = self.hospital_resolution if resolution is None else resolution
+        columns = obs.columns
+        chunk = self.hot_rows
+        counted = obs.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
         hot = (
-            obs.groupBy("fac_f")
-            .agg(F.count(F.lit(1)).alias("_rows"))
+            counted.groupBy("fac_f")
+            .agg(F.sum("_copies").alias("_rows"))
             .where(F.col("_rows") > self.hot_rows)
             .select("fac_f", F.ceil(F.col("_rows") / self.hot_rows).cast("int").alias("_salts"))
         )
         hot = F.broadcast(hot)
         salts = F.coalesce(F.col("_salts"), F.lit(1))
-        salted_obs = obs.join(hot, "fac_f", "left").select(
-            *obs.columns, F.pmod(F.xxhash64(*obs.columns), salts).cast("int").alias("_salt")
+        chunks = counted.select(
+            *columns,
+            "_copies",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_copies") / chunk) - 1)).alias("_chunk"),
+        )
+        salted = chunks.join(hot, "fac_f", "left").select(
+            *columns,
+            F.least(F.lit(chunk).cast("bigint"), F.col("_copies") - F.col("_chunk") * chunk).alias("_n"),
+            F.pmod(F.xxhash64(*columns, "_chunk"), salts).cast("int").alias("_salt"),
         )
         repeated = resolution.join(hot, "fac_f", "left").select(
             *resolution.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
         )
-        return salted_obs.join(repeated, ["fac_f", "_salt"]).drop("_salt")
+        joined = salted.join(repeated, ["fac_f", "_salt"])
+        out_columns = [c for c in joined.columns if c not in ("_salt", "_n")]
+        copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy")
+        return joined.select(*out_columns, copy).drop("_copy")
 
     def _expand(self, obs: DataFrame, measure_id: str) -> DataFrame:
         return self.resolve_rows(obs).withColumn("measure_id", F.lit(measure_id))

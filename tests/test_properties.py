@@ -144,6 +144,9 @@ def test_recommended_conf_sizes_partitions():
 
 def test_splitting_hot_facilities_changes_no_row(spark, feeds):
     """With a tiny threshold every facility is hot and spread over salts; the fact stays the same bag."""
+    # repeated rows make groups of copies larger than the chunk size
+    copies = feeds.unplanned_visits.limit(50).withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(9)))).drop("_k")
+    feeds = Feeds(feeds.hospital_general, feeds.unplanned_visits.unionByName(copies), feeds.timely_care)
     normal = QualityStar.from_feeds(feeds)
     split = QualityStar.from_feeds(feeds, hot_rows=3)
     for build in (lambda s: s.fact_readmissions(), lambda s: s.fact_wait_times(), analyses.high_rating_outliers):
