@@ -32,17 +32,21 @@ def number_rows(
     staging_path: str,
     order_by: list[str] | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    copies: str | None = None,
 ) -> DataFrame:
     """``df`` with a leading ``key`` column numbering its rows 1..n in content order.
 
     ``order_by`` lists the leading sort columns (the remaining columns follow).
+    ``copies`` may name a column saying how many rows each input row stands for;
+    the result then holds that many rows for it (and no ``copies`` column).
     ``staging_path`` must be a new folder in shared storage; it has to stay
     until the result is written, and the caller removes it afterwards.
     """
     spark = df.sparkSession
-    columns = list(df.columns)
+    columns = [c for c in df.columns if c != copies]
     order = list(order_by or []) + [c for c in columns if c not in (order_by or [])]
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    weight = F.sum(copies) if copies else F.count(F.lit(1))
+    counted = df.groupBy(*columns).agg(weight.cast("bigint").alias("_copies"))
     chunks = counted.select(
         *columns,
         "_copies",
@@ -59,7 +63,8 @@ def number_rows(
         .write.mode("errorifexists")
         .parquet(staging_path)
     )
-    staged = spark.read.schema(df.schema).parquet(staging_path).select(
+    schema = df.select(*columns).schema
+    staged = spark.read.schema(schema).parquet(staging_path).select(
         *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     files = staged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))

@@ -215,7 +215,9 @@ class QualityStar:
 
     # Fact rows ------------------------------------------------------------------
 
-    def resolve_rows(self, obs: DataFrame, resolution: DataFrame | None = None) -> DataFrame:
+    def resolve_rows(
+        self, obs: DataFrame, resolution: DataFrame | None = None, copies: str | None = None
+    ) -> DataFrame:
         """Join observation rows to hospital-grain rows on ``fac_f``, splitting hot facilities and copies.
 
         Identical observation rows are first collapsed to one row with a copy
@@ -226,7 +228,8 @@ class QualityStar:
         number, and its hospital rows are repeated once per salt. The hot
         table holds at most total_rows / hot_rows entries, a bound that makes
         broadcasting it safe. After the join each chunk expands back into its
-        copies. Every step is deterministic, so recomputed tasks agree.
+        copies, unless ``copies`` names a column to carry the count instead.
+        Every step is deterministic, so recomputed tasks agree.
         """
         resolution = self.hospital_resolution if resolution is None else resolution
         columns = obs.columns
@@ -255,25 +258,30 @@ class QualityStar:
         )
         joined = salted.join(repeated, ["fac_f", "_salt"])
         out_columns = [c for c in joined.columns if c not in ("_salt", "_n")]
+        if copies:
+            return joined.select(*out_columns, F.col("_n").alias(copies))
         copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy")
         return joined.select(*out_columns, copy).drop("_copy")
 
-    def _expand(self, obs: DataFrame, measure_id: str) -> DataFrame:
-        return self.resolve_rows(obs).withColumn("measure_id", F.lit(measure_id))
+    def _expand(self, obs: DataFrame, measure_id: str, copies: str | None = None) -> DataFrame:
+        return self.resolve_rows(obs, copies=copies).withColumn("measure_id", F.lit(measure_id))
 
-    def fact_readmissions(self) -> DataFrame:
-        """fact_readmissions rows (before the calendar check)."""
-        rows = self._expand(self.readmission_obs(), MEASURES[0][0])
+    def fact_readmissions(self, copies: str | None = None) -> DataFrame:
+        """fact_readmissions rows (before the calendar check); with ``copies``, repeated rows once with a count."""
+        rows = self._expand(self.readmission_obs(), MEASURES[0][0], copies)
         return rows.select(
             "facility_id", "measure_id", F.col("date_key").cast("int").alias("date_key"),
             *LOCATION_COLUMNS, *OWNERSHIP_COLUMNS, "decimal_score", "compared_to_national",
+            *([copies] if copies else []),
         )
 
-    def fact_wait_times(self) -> DataFrame:
-        rows = self._expand(self.wait_obs(), MEASURES[1][0])
+    def fact_wait_times(self, copies: str | None = None) -> DataFrame:
+        """fact_er_wait_times rows (before the calendar check); with ``copies``, repeated rows once with a count."""
+        rows = self._expand(self.wait_obs(), MEASURES[1][0], copies)
         return rows.select(
             "facility_id", "measure_id", F.col("date_key").cast("int").alias("date_key"),
             *LOCATION_COLUMNS, *OWNERSHIP_COLUMNS, "integer_score",
+            *([copies] if copies else []),
         )
 
     # Checks ---------------------------------------------------------------------

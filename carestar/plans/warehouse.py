@@ -103,15 +103,19 @@ def star_from_warehouse(spark: SparkSession, warehouse: Warehouse, location_matc
     )
 
 
-def fact_rows(star: QualityStar) -> DataFrame:
-    """The quality fact without its key: readmission rows and wait rows in one bag."""
-    readm = star.fact_readmissions().withColumn("integer_score", F.lit(None).cast("int"))
+def fact_rows(star: QualityStar, copies: str | None = None) -> DataFrame:
+    """The quality fact without its key: readmission rows and wait rows in one bag.
+
+    With ``copies``, repeated rows may appear once with a count in that column.
+    """
+    extra = [copies] if copies else []
+    readm = star.fact_readmissions(copies).withColumn("integer_score", F.lit(None).cast("int"))
     waits = (
-        star.fact_wait_times()
+        star.fact_wait_times(copies)
         .withColumn("decimal_score", F.lit(None).cast("decimal(8,2)"))
         .withColumn("compared_to_national", F.lit(None).cast("string"))
     )
-    return readm.select(*FACT_COLUMNS).unionByName(waits.select(*FACT_COLUMNS))
+    return readm.select(*FACT_COLUMNS, *extra).unionByName(waits.select(*FACT_COLUMNS, *extra))
 
 
 def observation_checks(observations: DataFrame, table: str) -> DataFrame:
@@ -191,7 +195,9 @@ def _lazy_tables(star: QualityStar, staging: TransientFolder) -> dict:
             star.dim_ownership.select(*OWNERSHIP_COLUMNS), "ownership_key", staging.path("ownership")
         ),
         "dim_measure": lambda: number_rows(measure_dimension(spark), "measure_key", staging.path("measure")),
-        "fact_hospital_quality": lambda: number_rows(fact_rows(star), "fact_key", staging.path("fact")),
+        "fact_hospital_quality": lambda: number_rows(
+            fact_rows(star, "_copies"), "fact_key", staging.path("fact"), copies="_copies"
+        ),
         "fact_readmissions": star.fact_readmissions,
         "fact_er_wait_times": star.fact_wait_times,
     }

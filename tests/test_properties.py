@@ -155,3 +155,13 @@ def test_splitting_hot_facilities_changes_no_row(spark, feeds):
         assert a == b
     text = split.fact_readmissions()._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in text
+
+
+def test_keys_from_counted_rows_equal_keys_from_expanded_rows(spark):
+    counted = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2), (None, 4)], "x string, n bigint")
+    expanded = counted.select("x", F.explode(F.sequence(F.lit(1).cast("bigint"), "n")).alias("_k")).drop("_k")
+    with TransientFolder(spark, tempfile.mkdtemp(prefix="carestar-keys-")) as tmp:
+        a = sorted(map(tuple, number_rows(counted, "k", tmp.path("a"), chunk_rows=2, copies="n").collect()))
+        b = sorted(map(tuple, number_rows(expanded, "k", tmp.path("b"), chunk_rows=2).collect()))
+    assert a == b
+    assert [k for k, _ in a] == list(range(1, 11))
