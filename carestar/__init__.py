@@ -14,4 +14,4 @@ Layout:
     streaming/  incremental feed loading and continuously updated results
 """
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"

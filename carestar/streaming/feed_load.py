@@ -8,8 +8,11 @@ lateness.
 
 Exactly once: every batch writes its rows and its file list into folders
 named by the batch id, replacing them if the batch is replayed after a
-failure, and compares only against batches before it. The stream's
-checkpoint records which batches are committed.
+failure, and compares only against batches before it. It also writes a
+snapshot of every file name seen so far; the next batch reads just that one
+snapshot (by its batch id, without listing earlier batches), so the cost per
+batch does not grow with the number of batches. The stream's checkpoint
+records which batches are committed.
 """
 
 from __future__ import annotations
@@ -59,13 +62,16 @@ class FeedLoader:
         self.out_dir = out_dir.rstrip("/")
         self.rows_path = f"{self.out_dir}/rows"
         self.files_path = f"{self.out_dir}/files"
+        self.seen_path = f"{self.out_dir}/seen"
 
     def _seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """File names seen by all batches before ``batch_id`` (the previous batch's snapshot)."""
+        if batch_id == 0:
+            return None
         try:
-            files = spark.read.parquet(self.files_path)
-        except AnalysisException:  # no batch has written yet
+            return spark.read.schema("file_name string").parquet(f"{self.seen_path}/batch_id={batch_id - 1}")
+        except AnalysisException:  # no earlier batch carried data
             return None
-        return files.where(F.col("batch_id") < batch_id).select("file_name").distinct()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,6 +96,10 @@ class FeedLoader:
             )
             loaded_rows(parsed).write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={batch_id}")
             files.write.mode("overwrite").parquet(f"{self.files_path}/batch_id={batch_id}")
+            snapshot = chosen.select("file_name")
+            if seen is not None:
+                snapshot = snapshot.unionByName(seen)
+            snapshot.distinct().write.mode("overwrite").parquet(f"{self.seen_path}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
