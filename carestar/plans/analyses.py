@@ -271,9 +271,13 @@ def readmission_by_quarter(star: QualityStar) -> DataFrame:
     parts = readmission_partials(star, "date_key").join(star.hospital_profile.select("fac_f", "fan_out"), "fac_f")
     # the calendar has one row per day of a fixed span: a known size bound
     rows = _weighted(parts.join(F.broadcast(calendar), "date_key"))
-    s = rows.groupBy("year", "quarter").agg(
+    # per facility and quarter first, so hospitals are counted without a distinct aggregate
+    per_facility = rows.groupBy("year", "quarter", "fac_f").agg(
+        F.sum("w_total").alias("w_total"), F.sum("w_n").alias("w_n")
+    )
+    s = per_facility.groupBy("year", "quarter").agg(
         F.sum("w_n").cast("bigint").alias("fact_rows"),
-        F.count_distinct("fac_f").alias("total_hospitals"),
+        F.count(F.lit(1)).alias("total_hospitals"),
         F.sum("w_total").alias("w_total"),
         F.sum("w_n").alias("w_n"),
     )
@@ -443,9 +447,13 @@ def er_wait_by_quarter(star: QualityStar) -> DataFrame:
     )
     # the calendar has one row per day of a fixed span: a known size bound
     rows = _weighted(parts.join(F.broadcast(calendar), "date_key"))
-    s = rows.groupBy("year", "quarter").agg(
+    # per facility and quarter first, so hospitals are counted without a distinct aggregate
+    per_facility = rows.groupBy("year", "quarter", "fac_f").agg(
+        F.sum("w_total").alias("w_total"), F.sum("w_n").alias("w_n"), F.max("high").alias("high")
+    )
+    s = per_facility.groupBy("year", "quarter").agg(
         F.sum("w_n").cast("bigint").alias("fact_rows"),
-        F.count_distinct("fac_f").alias("total_hospitals"),
+        F.count(F.lit(1)).alias("total_hospitals"),
         F.sum("w_total").alias("w_total"),
         F.sum("w_n").alias("w_n"),
         F.max("high").alias("worst_er_wait_time"),

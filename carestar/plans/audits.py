@@ -138,9 +138,13 @@ def text_variant_groups(feeds: Feeds) -> DataFrame:
             )
         )
     ).where(F.col("value").isNotNull())
-    groups = values.groupBy("column_name", fold("value").alias("folded_value")).agg(
-        F.count_distinct("value").alias("spellings"),
-        F.count(F.lit(1)).alias("rows"),
+    # two levels instead of a distinct count: spellings first, then their groups
+    spellings = values.groupBy("column_name", fold("value").alias("folded_value"), "value").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    groups = spellings.groupBy("column_name", "folded_value").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_rows").alias("rows"),
     )
     return groups.where(F.col("spellings") >= 2)
 
@@ -159,13 +163,18 @@ def measure_profile(feeds: Feeds) -> DataFrame:
     Kinds: numeric, sentinel, missing and invalid; they sum to the rows.
     """
     rows = _scores(feeds).withColumn("kind", score_kind("score"))
-    return rows.groupBy("feed", "measure_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(fold("facility_id")).alias("hospitals"),
-        F.count_if(F.col("kind") == "number").alias("numeric_rows"),
-        F.count_if(F.col("kind") == "sentinel").alias("sentinel_rows"),
-        F.count_if(F.col("kind") == "missing").alias("missing_rows"),
-        F.count_if(F.col("kind") == "invalid").alias("invalid_rows"),
+    # two levels instead of a distinct count: per facility first, then per measure
+    per_facility = rows.groupBy("feed", "measure_id", fold("facility_id").alias("_fac")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col("kind") == kind).alias(f"_{kind}") for kind in ("number", "sentinel", "missing", "invalid")],
+    )
+    return per_facility.groupBy("feed", "measure_id").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("_fac").alias("hospitals"),
+        F.sum("_number").alias("numeric_rows"),
+        F.sum("_sentinel").alias("sentinel_rows"),
+        F.sum("_missing").alias("missing_rows"),
+        F.sum("_invalid").alias("invalid_rows"),
     )
 
 

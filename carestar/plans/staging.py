@@ -50,8 +50,12 @@ def malformed_feed_lines(feed_files: DataFrame) -> DataFrame:
 def ingest_report(feed_files: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per file name: feed, deliveries, first arrival, status, staged rows and malformed lines."""
     parsed = parsed if parsed is not None else parsed_lines(feed_files)
-    files = feed_files.where(feed_of("file_name").isNotNull()).groupBy("file_name").agg(
-        F.count_distinct("delivery_id").alias("deliveries"),
+    # per delivery first (combined map-side), then per file: no distinct aggregate over lines
+    deliveries = feed_files.where(feed_of("file_name").isNotNull()).groupBy("file_name", "delivery_id").agg(
+        F.min("delivered_at").alias("delivered_at")
+    )
+    files = deliveries.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
         F.min("delivered_at").alias("first_delivered_at"),
     )
     bad = malformed_lines(parsed).groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_lines"))
