@@ -15,7 +15,7 @@ from carestar.llm.common import cut_lineage
 
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
-#: What separates records in an archive; reading splits files here, so executors share even one large file.
+#: What separates records in an archive; reading cuts files here, so a task holds one record at a time, not a file.
 BOUNDARY = RECORD_END.encode() + VERSION
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 #: Longest block of one record; the rest of a response follows in continuation records.
@@ -124,7 +124,8 @@ def write_archives(
 
     rows = marked.select(F.col("id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
     made = rows.mapInPandas(records, "record binary").select(F.col("record").cast("string"))
-    made.write.mode("overwrite").option("lineSep", RECORD_END).text(folder)
+    # Compressed files are read from start to end; plain ones would be split, which loses records at long separators.
+    made.write.mode("overwrite").option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
 
 
 def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -156,7 +157,7 @@ PAGE_SCHEMA = (
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per archived page, with the payload of responses; ids are text.
+    """One row per archived page, with the payload of responses; ids are text. Archives must be gzip files.
 
     Records that came in one piece are decoded where they are read. Continuation records are
     grouped with their response by its record id, put in order of their segment

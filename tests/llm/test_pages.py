@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
 import random
@@ -49,12 +50,23 @@ def test_archives_give_back_every_page(spark, pages, tmp_path):
     assert payloads == {str(r["page_id"]): r["html"] or "" for r in pages.collect() if r["page_id"] not in (0, 2, 5)}
 
 
+def test_files_larger_than_a_read_split_keep_every_record(spark, tmp_path):
+    rows = [(i, "https://a.example/", f"<p>{i}</p>" * 20) for i in range(3000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert warc.archive_round_trip(pages, str(tmp_path / "many"), "2025-01-01T00:00:00Z").count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_missing_segment_fails_the_read(spark, tmp_path):
     records = list(warc.page_records(1, "https://a.example/", b"x" * 500, None, "2025-01-01T00:00:00Z", size=200))
     assert len(records) > 2
     for name, left in (("middle", records[:1] + records[2:]), ("last", records[:-1])):
         (tmp_path / name).mkdir()
-        (tmp_path / name / "part").write_bytes(b"".join(r + b"\r\n\r\n" for r in left))
+        (tmp_path / name / "part.gz").write_bytes(gzip.compress(b"".join(r + b"\r\n\r\n" for r in left)))
         with pytest.raises(Exception, match="missing"):
             warc.read_archives(spark, str(tmp_path / name)).collect()
 
