@@ -15,7 +15,7 @@ from carestar.llm.ragged_bpe import RaggedMerger
 LATIN = range(0xA1, 0x250)
 PLAIN = re.compile(f"[ \n\x21-\x7e{chr(LATIN[0])}-{chr(LATIN[-1])}]*")
 #: Remembered words per Python worker; the memory is emptied when full, which costs only time.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def _latin(kind: str) -> str:
