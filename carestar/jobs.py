@@ -62,6 +62,11 @@ def readmission_by_ownership(spark: SparkSession, input_dir: str) -> DataFrame:
     return analyses.readmission_by_ownership(quality_star(spark, input_dir, waits=False))
 
 
+def ownership_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Readmission mean per state and ownership type next to the state's own mean."""
+    return analyses.ownership_by_state(quality_star(spark, input_dir, waits=False))
+
+
 def er_wait_by_hospital_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Emergency-department minutes per hospital type: hospitals, exact mean and worst value."""
     return analyses.er_wait_by_hospital_type(quality_star(spark, input_dir, readmissions=False))
@@ -301,6 +306,11 @@ def graph_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def nearest_transfer_hub(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The nearest receiving hub of every low-rated hospital, with those that have none."""
+    return graph.nearest_hubs(graph.graph_nodes(_validated_hospitals(spark, input_dir)))
+
+
 def graph_match(spark: SparkSession, input_dir: str) -> DataFrame:
     """One-hop match over the transfer graph with both hospitals' names and ratings."""
     nodes = graph.graph_nodes(_validated_hospitals(spark, input_dir))

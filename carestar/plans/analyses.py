@@ -8,7 +8,7 @@ location fan-out is applied as a weight instead of multiplied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import fold, mentions_worse, rounded_mean, rounded_ratio
@@ -131,6 +131,36 @@ def readmission_by_ownership(star: QualityStar) -> DataFrame:
     ).orderBy(F.col("avg_readmission_score").asc())
 
 
+def ownership_by_state(star: QualityStar) -> DataFrame:
+    """Readmission mean per state and ownership type next to the state's own mean.
+
+    An ownership type or state reads the same in every row: in its smallest spelling.
+    """
+    spelled = star.hospital_locations.groupBy("fac_f").agg(F.min("state").alias("state"))
+    profile = star.hospital_profile.where(F.col("ownership_type").isNotNull()).join(spelled, "fac_f")
+    rows = _weighted(readmission_partials(star).join(profile, "fac_f"))
+    groups = rows.groupBy(fold("state").alias("_state"), fold("ownership_type").alias("_owner")).agg(
+        F.min("state").alias("state"),
+        F.min("ownership_type").alias("ownership_type"),
+        F.count(F.lit(1)).alias("total_hospitals"),
+        F.sum("w_total").alias("w_total"),
+        F.sum("w_n").alias("w_n"),
+    )
+    in_state, of_owner = Window.partitionBy("_state"), Window.partitionBy("_owner")
+    totals = groups.select(
+        F.min("state").over(in_state).alias("state"),
+        F.min("ownership_type").over(of_owner).alias("ownership_type"),
+        "total_hospitals", "w_total", "w_n",
+        F.sum("w_total").over(in_state).alias("state_total"),
+        F.sum("w_n").over(in_state).alias("state_n"),
+    )
+    return totals.select(
+        "state", "ownership_type", "total_hospitals",
+        rounded_mean("w_total", "w_n", 5).alias("avg_readmission_score"),
+        rounded_mean("state_total", "state_n", 5).alias("state_avg_readmission_score"),
+    )
+
+
 def er_wait_by_hospital_type(star: QualityStar) -> DataFrame:
     """Emergency-department minutes per hospital type: hospitals, mean and worst; longest mean first."""
     rows = _weighted(wait_partials(star).join(star.hospital_profile, "fac_f"))

@@ -217,12 +217,15 @@ def calendar_from_data(star: QualityStar) -> DataFrame:
 
 
 def _ods_counts(star: QualityStar) -> DataFrame:
-    """Per folded facility: ODS readmission and wait rows, repeats included."""
-    r = star.ods_readmissions().groupBy(fold("facility_id").alias("fac_f")).agg(
-        F.count(F.lit(1)).alias("readmission_rows")
-    )
-    w = star.ods_wait_times().groupBy(fold("facility_id").alias("fac_f")).agg(
-        F.count(F.lit(1)).alias("wait_rows")
+    """Per folded known facility: ODS readmission and wait rows, repeats included.
+
+    Rows are counted before the known facilities are picked, so no shuffle carries raw rows.
+    """
+    known = star.hospitals.select(fold("facility_id").alias("fac_f"))
+    r, w = (
+        rows.groupBy(fold("facility_id").alias("fac_f")).agg(F.count(F.lit(1)).alias(name))
+        .join(known, "fac_f", "left_semi")
+        for rows, name in ((star.readmission_rows, "readmission_rows"), (star.wait_rows, "wait_rows"))
     )
     return r.join(w, "fac_f", "full_outer").select(
         "fac_f",

@@ -37,8 +37,8 @@ HOSPITAL_COLUMNS = [
     "facility_id", "facility_name", "city", "state", "zip_code", "county",
     "hospital_type", "ownership_type", "overall_rating",
 ]
-HOSPITAL_REQUIRED = ["facility_id", "facility_name", "state"]
-OBSERVATION_REQUIRED = ["facility_id", "measure_id"]
+# Characters that the fact's comparison column holds.
+COMPARISON_WIDTH = 100
 
 
 def clean_hospitals(hospital_general: DataFrame) -> DataFrame:
@@ -86,13 +86,3 @@ def typed_wait_times(timely_care: DataFrame) -> DataFrame:
         parse_int("score").alias("wait_time_minutes"),
         parse_date("end_date").alias("end_date"),
     )
-
-
-def clean_readmissions(unplanned_visits: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """ods_readmissions without its observation_id."""
-    return known_facility_rows(typed_readmissions(unplanned_visits), hospitals)
-
-
-def clean_wait_times(timely_care: DataFrame, hospitals: DataFrame) -> DataFrame:
-    """ods_er_wait_times without its observation_id."""
-    return known_facility_rows(typed_wait_times(timely_care), hospitals)

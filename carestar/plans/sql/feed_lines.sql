@@ -10,8 +10,8 @@ feed_lines AS (
 ),
 parsed_lines AS (
     SELECT file_name, line_no, expected_count,
-           CASE WHEN regexp_full_match(text || ',', '((?:"(?:[^"]|"")*"|[^,"]*),)+') THEN
-               list_transform(regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+           CASE WHEN regexp_full_match(text || ',', '((?:"(?:[^"]|"")*"|(?:[^,"][^,]*)?),)+') THEN
+               list_transform(regexp_extract_all(text || ',', '("(?:[^"]|"")*"|(?:[^,"][^,]*)?),', 1),
                    lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"')
                                     ELSE x END, ''))
            END AS fields

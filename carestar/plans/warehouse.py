@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestar.operators.integrity import enforce, null_counts
+from carestar.operators.integrity import enforce, text_length
 from carestar.operators.keys import number_rows
 from carestar.operators.tables import TransientFolder, write_table
 from carestar.plans import ods
@@ -118,12 +118,11 @@ def fact_rows(star: QualityStar, copies: str | None = None) -> DataFrame:
     return readm.select(*FACT_COLUMNS, *extra).unionByName(waits.select(*FACT_COLUMNS, *extra))
 
 
-def observation_checks(observations: DataFrame, table: str) -> DataFrame:
-    """(check_name, violations): NULL facility_id or measure_id in an ODS observation table."""
-    counts = null_counts(observations, table, ods.OBSERVATION_REQUIRED)
-    return counts.select(
-        F.concat_ws(".", "table_name", "column_name", F.lit("present")).alias("check_name"),
-        F.col("null_rows").alias("violations"),
+def comparison_width_check(observations: DataFrame) -> DataFrame:
+    """(check_name, violations): kept readmission rows whose comparison is wider than the fact's column."""
+    too_wide = F.count_if(text_length("compared_to_national") > ods.COMPARISON_WIDTH)
+    return observations.agg(too_wide.cast("bigint").alias("violations")).select(
+        F.lit("compared_to_national_width").alias("check_name"), "violations"
     )
 
 
@@ -151,10 +150,8 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
     spark = star.hospitals.sparkSession
     wanted = tables or WAREHOUSE_TABLES
     checks = []
-    if "ods_readmissions" in wanted:
-        checks.append(observation_checks(star.ods_readmissions(), "ods_readmissions"))
-    if "ods_er_wait_times" in wanted:
-        checks.append(observation_checks(star.ods_wait_times(), "ods_er_wait_times"))
+    if "fact_hospital_quality" in wanted:
+        checks.append(comparison_width_check(star.ods_readmissions()))
     star.validate(
         readmissions=bool({"fact_hospital_quality", "fact_readmissions"} & set(wanted)),
         waits=bool({"fact_hospital_quality", "fact_er_wait_times"} & set(wanted)),

@@ -4,6 +4,7 @@
 given by its name prefix. Line 1 is the header and empty lines are skipped;
 every other line is one record: comma-separated fields, where a field in
 double quotes may contain commas and a doubled quote stands for one quote.
+A quote inside a field that does not start with one is plain text.
 One trailing carriage return is ignored. An empty field, quoted or not, is
 NULL. A line that leaves a quote open (or otherwise breaks the quoting rule)
 has no field count; a file with any line whose count differs from its feed's
@@ -23,8 +24,9 @@ from carestar.sources.feeds import FEED_COLUMNS
 
 # One field followed by its comma; applied to the line with a comma appended,
 # so every match consumes at least one character.
-FIELD_WITH_COMMA = r'("(?:[^"]|"")*+"|[^,"]*+),'
-WELL_FORMED = r'^(?:(?:"(?:[^"]|"")*+"|[^,"]*+),)++\z'
+# A quote only opens a quoted field at the field's start; further on it is text.
+FIELD_WITH_COMMA = r'("(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+),'
+WELL_FORMED = r'^(?:(?:"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?+),)++\z'
 
 FEED_LINES_SCHEMA = T.StructType(
     [

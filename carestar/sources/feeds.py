@@ -87,6 +87,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
         .option("enforceSchema", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else a short row passes when its missing columns are not used
         .option("multiLine", multi_line)
         .csv(path)
     )

@@ -17,7 +17,6 @@ records which batches are committed.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,13 +64,13 @@ class FeedLoader:
         self.seen_path = f"{self.out_dir}/seen"
 
     def _seen_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """File names seen by all batches before ``batch_id`` (the previous batch's snapshot)."""
+        """File names seen by all batches before ``batch_id`` (the previous batch's snapshot).
+
+        Every batch leaves one, so a missing snapshot raises: going on would load all files again.
+        """
         if batch_id == 0:
             return None
-        try:
-            return spark.read.schema("file_name string").parquet(f"{self.seen_path}/batch_id={batch_id - 1}")
-        except AnalysisException:  # no earlier batch carried data
-            return None
+        return spark.read.schema("file_name string").parquet(f"{self.seen_path}/batch_id={batch_id - 1}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -118,6 +118,30 @@ def test_overlong_state_fails(spark):
     _publish_fails(spark, {"hospitals": replace(HOSPITALS, 1, 3, "AAAAAAAAAAA")})
 
 
+def test_overlong_comparison_fails(spark):
+    _publish_fails(spark, {"readmissions": replace(READMISSIONS, 0, 2, "x" * 101)})
+
+
+def test_ownership_by_state(spark):
+    # Alder (16.00) and Birch (15.50) count twice, Cedar (13.00) once: private 45/3, public 31/2, state 76/5
+    got = {tuple(r) for r in analyses.ownership_by_state(star(spark)).collect()}
+    assert got == {("AA", "Private", 2, D("15.00"), D("15.20")), ("AA", "Public", 1, D("15.50"), D("15.20"))}
+
+
+def test_nearest_hub_is_the_shortest_edge(spark):
+    nodes = graph.graph_nodes(star(spark).hospitals)
+    edges = graph.graph_edges(nodes).collect()
+    got = {r["facility_id"]: r for r in graph.nearest_hubs(nodes).collect()}
+    assert set(got) == {"010002", "010004"}
+    for facility, row in got.items():
+        own = [e for e in edges if e["src"] == facility]
+        near = min(own, key=lambda e: (e["simulated_distance_miles"], e["dst"]))  # both hubs have five stars
+        assert (row["candidate_hubs"], row["hub_id"], row["hub_rating"]) == (2, near["dst"], 5)
+        assert row["simulated_distance_miles"] == near["simulated_distance_miles"]
+    alone = graph.nearest_hubs(nodes.where("overall_rating < 4")).collect()
+    assert {(r["facility_id"], r["candidate_hubs"], r["hub_id"]) for r in alone} == {("010002", 0, None), ("010004", 0, None)}
+
+
 def test_fact_date_outside_calendar_fails(spark):
     _publish_fails(spark, {"readmissions": replace(READMISSIONS, 0, 4, "01/01/2026")})
 

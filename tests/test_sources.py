@@ -37,6 +37,8 @@ def test_csv_short_row_fails(spark):
         fh.write("F1,Name,Addr\n")
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
         read_feed_csv(spark, folder, "timely_care").collect()
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_feed_csv(spark, folder, "timely_care").select("facility_id").collect()
 
 
 CASES = [
@@ -49,6 +51,8 @@ CASES = [
     ("15,2", None, None, None),
     ("1234567.5", None, None, None),
     ("", None, None, None),
+    ("123\n", None, None, None),
+    ("12.5\r", None, None, None),
     ("Not Available", None, None, None),
     ("06/30/2024", None, None, dt.date(2024, 6, 30)),
     ("6/3/2024", None, None, dt.date(2024, 6, 3)),

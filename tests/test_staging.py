@@ -67,6 +67,14 @@ def test_quoting_empty_fields_and_rejection(spark):
     assert report["timely_care_2024q1_b.csv"]["data_rows"] == 0
 
 
+def test_quotes_inside_unquoted_fields_are_text(spark):
+    header = ",".join(FEED_COLUMNS["timely_care"])
+    names = ['The "Good" Clinic', '5" Pipe Ward', 'a""b']
+    lines = [header, *(f"F1,{name}" + "," * 14 for name in names)]
+    staged = staging.stage(_lines(spark, {"timely_care_2024q1_a.csv": [(1, lines)]}), "timely_care")
+    assert [r["facility_name"] for r in staged.orderBy("line_no").collect()] == names
+
+
 def test_open_quote_has_no_field_count(spark):
     header = ",".join(FEED_COLUMNS["unplanned_visits"])
     lines = _lines(spark, {"unplanned_visits_2024q1_x.csv": [(1, [header, 'F1,"never closed,' + "," * 18])]})

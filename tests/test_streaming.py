@@ -110,6 +110,14 @@ def test_registered_stream_jobs_match_batch(spark, name, body):
     assert_same_bag(actual, expected)
 
 
+def test_missing_snapshot_of_seen_files_fails(spark):
+    from carestar.streaming.feed_load import FeedLoader
+
+    table = spark.read.parquet(os.path.join(data_dir("sf0.001"), "feed_files.parquet"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        FeedLoader(tempfile.mkdtemp(prefix="carestar-snapshot-"))(table, 3)
+
+
 def test_replayed_batch_is_idempotent_and_redeliveries_add_nothing(spark):
     from carestar.streaming.feed_load import FeedLoader
 
