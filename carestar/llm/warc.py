@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
 from collections.abc import Iterator
+from io import BytesIO
+from itertools import islice
 from uuid import UUID, uuid5
 
 import pandas as pd
@@ -15,8 +19,8 @@ from carestar.llm.common import cut_lineage
 
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
-#: What separates records in an archive; reading cuts files here, so a task holds one record at a time, not a file.
-BOUNDARY = RECORD_END.encode() + VERSION
+#: Records per archive file. With the segments' size this bounds a file, which one task reads as a whole.
+FILE_RECORDS = 4096
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 #: Longest block of one record; the rest of a response follows in continuation records.
 SEGMENT_BYTES = 1 << 16
@@ -29,16 +33,9 @@ def payload_digest(payload: bytes) -> str:
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
-    """Frame a payload in chunks. A chunk ends inside any record boundary in it, so archives hold none but their own."""
-    out, at = [], 0
-    while at < len(payload):
-        end = min(len(payload), at + size)
-        found = payload.find(BOUNDARY, at, end + len(BOUNDARY) - 1)
-        if found >= 0:
-            end = min(end, found + len(RECORD_END) + 1)
-        out += [b"%x\r\n" % (end - at), payload[at:end], b"\r\n"]
-        at = end
-    return b"".join([*out, b"0\r\n\r\n"])
+    """Frame a payload in chunks of ``size`` bytes."""
+    parts = (payload[at : at + size] for at in range(0, len(payload), size))
+    return b"".join([*(b"%x\r\n%b\r\n" % (len(part), part) for part in parts), b"0\r\n\r\n"])
 
 
 def unchunked(body: bytes) -> bytes:
@@ -124,19 +121,26 @@ def write_archives(
 
     rows = marked.select(F.col("id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
     made = rows.mapInPandas(records, "record binary").select(F.col("record").cast("string"))
-    # Compressed files are read from start to end; plain ones would be split, which loses records at long separators.
-    made.write.mode("overwrite").option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
-
-
-def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields and block of one record; raises ValueError if the block is shorter than its header says."""
-    head, _, rest = record.removeprefix(VERSION).partition(b"\r\n\r\n")
-    lines = (line.partition(":") for line in head.decode("utf-8", "surrogatepass").split("\r\n"))
-    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
-    size = int(fields["content-length"])
-    if len(rest) < size:
-        raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
-    return fields, rest[:size]
+    writer = made.write.mode("overwrite").option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip")
+    writer.option("lineSep", RECORD_END).text(folder)
+
+
+def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of every record in a gzip archive; raises ValueError where one is malformed or cut short."""
+    with gzip.open(BytesIO(content)) as archive:
+        while line := archive.readline():
+            if line == b"\r\n":
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError("an archive record does not start with its version")
+            fields = {}
+            while (line := archive.readline()).strip():
+                name, _, value = line.decode("utf-8", "surrogatepass").partition(":")
+                fields[name.strip().lower()] = value.strip()
+            block = archive.read(size := int(fields["content-length"]))
+            if len(block) < size:
+                raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
+            yield fields, block
 
 
 def _page(fields: dict[str, str], block: bytes) -> tuple:
@@ -163,32 +167,34 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     grouped with their response by its record id, put in order of their segment
     numbers, checked for gaps and for the total length, and then decoded. A broken record fails the read.
     """
-    raw = spark.read.option("lineSep", BOUNDARY.decode()).text(folder).select(F.col("value").cast("binary").alias("record"))
-    head = F.substring_index(F.decode(F.substring("record", 1, 4096), "ISO-8859-1"), "\r\n\r\n", 1)
-    in_parts = head.contains("WARC-Segment-Number:")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame], in_parts: bool) -> Iterator[list[tuple[dict[str, str], bytes]]]:
         for batch in batches:
-            yield pd.DataFrame([_page(*_parse(r)) for r in batch["record"]], columns=PAGE_COLUMNS)
+            for content in batch["content"]:
+                own = (r for r in archive_records(content) if ("warc-segment-number" in r[0]) == in_parts)
+                while some := list(islice(own, 200)):
+                    yield some
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in found(batches, in_parts=False):
+            yield pd.DataFrame([_page(*r) for r in some], columns=PAGE_COLUMNS)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            parsed = [(_parse(r)[0], r) for r in batch["record"]]
-            yield pd.DataFrame({
-                "origin": [f.get("warc-segment-origin-id", f["warc-record-id"]) for f, _ in parsed],
-                "record": [r for _, r in parsed],
-            })
+        for some in found(batches, in_parts=True):
+            rows = [(f.get("warc-segment-origin-id", f["warc-record-id"]), json.dumps(f), block) for f, block in some]
+            yield pd.DataFrame(rows, columns=["origin", "fields", "block"])
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
-        parts = {int(f["warc-segment-number"]): (f, block) for f, block in map(_parse, group["record"])}
+        parts = {int(f["warc-segment-number"]): (f, block) for f, block in zip(map(json.loads, group["fields"]), group["block"])}
         block = b"".join(parts[i][1] for i in sorted(parts))
         total = parts[max(parts)][0].get("warc-segment-total-length")
         if sorted(parts) != list(range(1, len(parts) + 1)) or total is None or int(total) != len(block):
             raise ValueError(f"segments of {group['origin'].iloc[0]} are missing")
         return pd.DataFrame([_page(parts[1][0], block)], columns=PAGE_COLUMNS)
 
-    single = raw.where(~in_parts).mapInPandas(whole, PAGE_SCHEMA)
-    cut = raw.where(in_parts).mapInPandas(segments, "origin string, record binary")
+    single = files.mapInPandas(whole, PAGE_SCHEMA)
+    cut = files.mapInPandas(segments, "origin string, fields string, block binary")
     return single.unionAll(cut.groupBy("origin").applyInPandas(joined, PAGE_SCHEMA))
 
 
