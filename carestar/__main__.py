@@ -30,12 +30,19 @@ def main(argv: list[str] | None = None) -> None:
     catalog = available_jobs()
     parser = argparse.ArgumentParser(prog="carestar", description="Run one hospital-quality job.")
     parser.add_argument("job", choices=sorted(catalog))
-    parser.add_argument("input_dir", help="folder holding the feed tables as Parquet")
+    parser.add_argument(
+        "inputs", nargs="+", metavar="input",
+        help="folder holding the feed tables as Parquet; for warehouse_build_from_csv the hospital, "
+        "readmission and timely-care CSV paths",
+    )
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
+    expected = 3 if args.job == "warehouse_build_from_csv" else 1
+    if len(args.inputs) != expected:
+        parser.error(f"{args.job} takes {expected} input path{'s' if expected > 1 else ''}")
     spark = SparkSession.builder.appName(f"carestar-{args.job}").getOrCreate()
-    result = catalog[args.job](spark, args.input_dir)
+    result = catalog[args.job](spark, *args.inputs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

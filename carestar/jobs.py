@@ -271,16 +271,13 @@ def fact_er_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate and write all nine warehouse tables; returns the written fact."""
-    return _publish(spark, input_dir, "warehouse_build", warehouse.WAREHOUSE_TABLES).read(
-        spark, "fact_hospital_quality"
-    )
+    return _publish(spark, input_dir, "warehouse_build", warehouse.WAREHOUSE_TABLES).quality_fact(spark)
 
 
 def warehouse_build_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """As warehouse_build, matching locations on city, state, ZIP and county (one fact row per observation)."""
-    return _publish(spark, input_dir, "warehouse_build_exact", warehouse.WAREHOUSE_TABLES, "exact").read(
-        spark, "fact_hospital_quality"
-    )
+    built = _publish(spark, input_dir, "warehouse_build_exact", warehouse.WAREHOUSE_TABLES, "exact")
+    return built.quality_fact(spark)
 
 
 # Transfer graph ----------------------------------------------------------------------
@@ -375,7 +372,17 @@ def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[
     chosen = files or staging.latest_loadable_files(feed_files)
     star = QualityStar.from_feeds(staging.feeds_from_files(feed_files, chosen))
     built = warehouse.build_warehouse(star, job_folder(spark, input_dir, "warehouse_build_from_files"))
-    return built.read(spark, "fact_hospital_quality")
+    return built.quality_fact(spark)
+
+
+def warehouse_build_from_csv(
+    spark: SparkSession, hospital_csv: str, readmission_csv: str, timely_care_csv: str
+) -> DataFrame:
+    """Build the warehouse from three CSV paths: hospitals, readmissions and timely care; returns the fact."""
+    paths = (hospital_csv, readmission_csv, timely_care_csv)
+    star = QualityStar.from_feeds(Feeds.from_csv(spark, *paths))
+    folder = job_folder(spark, "\n".join(paths), "warehouse_build_from_csv")
+    return warehouse.build_warehouse(star, folder).quality_fact(spark)
 
 
 # Streaming ------------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import fold, mentions_worse, rounded_mean, rounded_ratio
-from carestar.plans.dimensions import date_dimension
+from carestar.plans.dimensions import MEASURES, date_dimension
 from carestar.plans.star import QualityStar
 
 WORSE_COHORT = "Underperforming (Worse than National)"
@@ -86,6 +86,30 @@ def readmission_by_rating(star: QualityStar) -> DataFrame:
     ).orderBy(F.col("overall_rating").desc())
 
 
+def readmission_by_rating_from_fact(fact: DataFrame, dim_hospital: DataFrame) -> DataFrame:
+    """As readmission_by_rating, from a published fact and its hospital dimension, joined by key.
+
+    Only the readmission part of the fact is read, and its rows are reduced per
+    hospital before the join.
+    """
+    scored = fact.where((F.col("measure_id") == MEASURES[0][0]) & F.col("decimal_score").isNotNull())
+    per_hospital = scored.groupBy("hospital_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("decimal_score").cast("decimal(38,2)")).alias("total"),
+        F.min("decimal_score").alias("low"),
+        F.max("decimal_score").alias("high"),
+    )
+    rated = dim_hospital.where(F.col("overall_rating").isNotNull()).select("hospital_key", "overall_rating")
+    totals = per_hospital.join(rated, "hospital_key").groupBy("overall_rating").agg(
+        F.count(F.lit(1)).alias("total_hospitals"), F.sum("total").alias("total"), F.sum("n").alias("n"),
+        F.min("low").alias("min_readmission_score"), F.max("high").alias("max_readmission_score"),
+    )
+    return totals.select(
+        "overall_rating", "total_hospitals", rounded_mean("total", "n", 5).alias("avg_readmission_score"),
+        "min_readmission_score", "max_readmission_score",
+    ).orderBy(F.col("overall_rating").desc())
+
+
 def approx_hospitals_by_rating(star: QualityStar, rsd: float = 0.01) -> DataFrame:
     """As readmission_by_rating, with a HyperLogLog++ estimate of distinct hospitals for very large facts."""
     profile = star.hospital_profile.where(F.col("overall_rating").isNotNull())

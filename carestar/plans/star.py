@@ -42,6 +42,9 @@ from carestar.sources.feeds import Feeds
 
 LOCATION_MATCHES = ("city_state", "exact")
 
+# Keys of the dimensions that depend on the hospital alone.
+HOSPITAL_KEYS = ["hospital_key", "location_key", "ownership_key"]
+
 # A facility with more observation rows than this is split over several join tasks.
 DEFAULT_HOT_ROWS = 5_000_000
 
@@ -192,6 +195,22 @@ class QualityStar:
         """Hospital profile times matching location rows: fan_out rows per hospital."""
         return self.hospital_profile.join(self.hospital_locations, "fac_f")
 
+    def keyed_resolution(self, hospitals: DataFrame, locations: DataFrame, ownerships: DataFrame) -> DataFrame:
+        """``hospital_resolution`` with the keys of the numbered dimension rows that each row refers to.
+
+        Keys are looked up at hospital grain, before observations are joined.
+        """
+        rows = self.hospital_resolution
+        for dimension, key, columns in [
+            (hospitals, "hospital_key", ["facility_id"]),
+            (locations, "location_key", LOCATION_COLUMNS),
+            (ownerships, "ownership_key", OWNERSHIP_COLUMNS),
+        ]:
+            named = dimension.select(key, *[F.col(c).alias(f"_{c}") for c in columns])
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+            rows = rows.join(named, same, "left").drop(*[f"_{c}" for c in columns])
+        return rows
+
     # Observations ---------------------------------------------------------------
 
     def readmission_obs(self, rows: DataFrame | None = None) -> DataFrame:
@@ -263,25 +282,30 @@ class QualityStar:
         copy = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))).alias("_copy")
         return joined.select(*out_columns, copy).drop("_copy")
 
-    def _expand(self, obs: DataFrame, measure_id: str, copies: str | None = None) -> DataFrame:
-        return self.resolve_rows(obs, copies=copies).withColumn("measure_id", F.lit(measure_id))
+    def _expand(
+        self, obs: DataFrame, measure_id: str, copies: str | None, resolution: DataFrame | None
+    ) -> DataFrame:
+        return self.resolve_rows(obs, resolution, copies).withColumn("measure_id", F.lit(measure_id))
+
+    def fact_readmissions(self, copies: str | None = None, resolution: DataFrame | None = None) -> DataFrame:
+        """fact_readmissions rows (before the calendar check); with ``copies``, repeated rows once with a count.
 
-    def fact_readmissions(self, copies: str | None = None) -> DataFrame:
-        """fact_readmissions rows (before the calendar check); with ``copies``, repeated rows once with a count."""
-        rows = self._expand(self.readmission_obs(), MEASURES[0][0], copies)
+        Dimension keys that ``resolution`` carries follow the other columns.
+        """
+        rows = self._expand(self.readmission_obs(), MEASURES[0][0], copies, resolution)
         return rows.select(
             "facility_id", "measure_id", F.col("date_key").cast("int").alias("date_key"),
             *LOCATION_COLUMNS, *OWNERSHIP_COLUMNS, "decimal_score", "compared_to_national",
-            *([copies] if copies else []),
+            *([copies] if copies else []), *[c for c in HOSPITAL_KEYS if c in rows.columns],
         )
 
-    def fact_wait_times(self, copies: str | None = None) -> DataFrame:
-        """fact_er_wait_times rows (before the calendar check); with ``copies``, repeated rows once with a count."""
-        rows = self._expand(self.wait_obs(), MEASURES[1][0], copies)
+    def fact_wait_times(self, copies: str | None = None, resolution: DataFrame | None = None) -> DataFrame:
+        """fact_er_wait_times rows, with the same options as ``fact_readmissions``."""
+        rows = self._expand(self.wait_obs(), MEASURES[1][0], copies, resolution)
         return rows.select(
             "facility_id", "measure_id", F.col("date_key").cast("int").alias("date_key"),
             *LOCATION_COLUMNS, *OWNERSHIP_COLUMNS, "integer_score",
-            *([copies] if copies else []),
+            *([copies] if copies else []), *[c for c in HOSPITAL_KEYS if c in rows.columns],
         )
 
     # Checks ---------------------------------------------------------------------

@@ -22,7 +22,7 @@ from carestar.operators.keys import number_rows
 from carestar.operators.tables import TransientFolder, write_table
 from carestar.plans import ods
 from carestar.plans.dimensions import LOCATION_COLUMNS, OWNERSHIP_COLUMNS, date_dimension, measure_dimension
-from carestar.plans.star import QualityStar
+from carestar.plans.star import HOSPITAL_KEYS, QualityStar
 from carestar.session import checkpoint_dir
 
 FACT_COLUMNS = [
@@ -30,6 +30,10 @@ FACT_COLUMNS = [
     "decimal_score", "integer_score", "compared_to_national",
 ]
 
+# What the stored fact refers to its dimensions by; the calendar's key is ``date_key``.
+DIMENSION_KEYS = [*HOSPITAL_KEYS, "measure_key"]
+KEYED_DIMENSIONS = ["dim_hospital", "dim_location", "dim_ownership", "dim_measure"]
+
 MAX_CONCURRENT_WRITES = 4
 
 WAREHOUSE_TABLES = [
@@ -54,6 +58,7 @@ FACT_SCHEMA = T.StructType(
         T.StructField("decimal_score", T.DecimalType(8, 2)),
         T.StructField("integer_score", T.IntegerType()),
         T.StructField("compared_to_national", T.StringType()),
+        *[T.StructField(c, T.LongType()) for c in DIMENSION_KEYS],
     ]
 )
 
@@ -75,9 +80,13 @@ class Warehouse:
             # a fixed schema types the partition column and reads an empty fact too;
             # partition columns come last when read back, so restore the column order
             df = spark.read.schema(FACT_SCHEMA).parquet(self.path(table))
-            return df.select("fact_key", *FACT_COLUMNS)
+            return df.select(*FACT_SCHEMA.names)
         return spark.read.parquet(self.path(table))
 
+    def quality_fact(self, spark: SparkSession) -> DataFrame:
+        """The fact with its descriptive columns and measures, without the keys of its dimensions."""
+        return self.read(spark, "fact_hospital_quality").drop(*DIMENSION_KEYS)
+
 
 def register_views(spark: SparkSession, warehouse: Warehouse, tables: list[str] | None = None) -> list[str]:
     """Expose published tables as temporary views named after them, for ``spark.sql``."""
@@ -103,19 +112,24 @@ def star_from_warehouse(spark: SparkSession, warehouse: Warehouse, location_matc
     )
 
 
-def fact_rows(star: QualityStar, copies: str | None = None) -> DataFrame:
-    """The quality fact without its key: readmission rows and wait rows in one bag.
+def fact_rows(star: QualityStar, dimensions: dict[str, DataFrame], copies: str | None = None) -> DataFrame:
+    """The quality fact without its own key: readmission rows and wait rows in one bag.
 
-    With ``copies``, repeated rows may appear once with a count in that column.
+    ``dimensions`` holds the numbered dimensions whose keys the rows carry. With
+    ``copies``, repeated rows may appear once with a count in that column.
     """
-    extra = [copies] if copies else []
-    readm = star.fact_readmissions(copies).withColumn("integer_score", F.lit(None).cast("int"))
+    extra = [*DIMENSION_KEYS, *([copies] if copies else [])]
+    resolution = star.keyed_resolution(*[dimensions[d] for d in KEYED_DIMENSIONS[:3]])
+    # the measure catalog is a fixed table of two rows
+    measures = F.broadcast(dimensions["dim_measure"].select("measure_key", "measure_id"))
+    readm = star.fact_readmissions(copies, resolution).withColumn("integer_score", F.lit(None).cast("int"))
     waits = (
-        star.fact_wait_times(copies)
+        star.fact_wait_times(copies, resolution)
         .withColumn("decimal_score", F.lit(None).cast("decimal(8,2)"))
         .withColumn("compared_to_national", F.lit(None).cast("string"))
     )
-    return readm.select(*FACT_COLUMNS, *extra).unionByName(waits.select(*FACT_COLUMNS, *extra))
+    both = readm.unionByName(waits).join(measures, "measure_id", "left")
+    return both.select(*FACT_COLUMNS, *extra)
 
 
 def comparison_width_check(observations: DataFrame) -> DataFrame:
@@ -160,10 +174,15 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
     )
     warehouse = Warehouse(out_dir)
     with TransientFolder(spark, checkpoint_dir(spark)) as staging:
-        builders = _lazy_tables(star, staging)
-        with ThreadPoolExecutor(max_workers=min(len(wanted), MAX_CONCURRENT_WRITES)) as pool:
-            # build every table first (keyed tables are sorted into the transient folder) ...
-            built = dict(zip(wanted, pool.map(lambda t: builders[t](), wanted)))
+        built: dict[str, DataFrame] = {}
+        builders = _lazy_tables(star, staging, built)
+        first = [t for t in KEYED_DIMENSIONS if t in wanted or "fact_hospital_quality" in wanted]
+        rest = [t for t in wanted if t not in first]
+        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+            # build every table first (keyed tables are sorted into the transient folder),
+            # beginning with the dimensions whose keys the fact carries ...
+            for names in (first, rest):
+                built.update(zip(names, list(pool.map(lambda t: builders[t](), names))))
             # ... check the hospital key on the keyed dimension before anything is published ...
             if "dim_hospital" in built:
                 enforce(key_checks(built["dim_hospital"], "hospital_key", "dim_hospital"), "warehouse load")
@@ -174,7 +193,8 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
     return warehouse
 
 
-def _lazy_tables(star: QualityStar, staging: TransientFolder) -> dict:
+def _lazy_tables(star: QualityStar, staging: TransientFolder, built: dict[str, DataFrame]) -> dict:
+    """Function per table that builds it; the fact takes its dimensions from ``built``."""
     spark = star.hospitals.sparkSession
     return {
         "ods_hospitals": lambda: star.hospitals,
@@ -193,7 +213,7 @@ def _lazy_tables(star: QualityStar, staging: TransientFolder) -> dict:
         ),
         "dim_measure": lambda: number_rows(measure_dimension(spark), "measure_key", staging.path("measure")),
         "fact_hospital_quality": lambda: number_rows(
-            fact_rows(star, "_copies"), "fact_key", staging.path("fact"), copies="_copies"
+            fact_rows(star, built, "_copies"), "fact_key", staging.path("fact"), copies="_copies"
         ),
         "fact_readmissions": star.fact_readmissions,
         "fact_er_wait_times": star.fact_wait_times,

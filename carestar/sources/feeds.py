@@ -72,6 +72,12 @@ class Feeds:
             *(read_feed(spark, f"{directory}/{name}.parquet", name) for name in FEED_COLUMNS)
         )
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, hospitals: str, readmissions: str, timely_care: str) -> "Feeds":
+        """Read the feeds from CSV files or folders; a row with the wrong number of fields fails the load."""
+        paths = (hospitals, readmissions, timely_care)
+        return cls(*(read_feed_csv(spark, path, name) for path, name in zip(paths, FEED_COLUMNS)))
+
 
 def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
     """Read delivered CSV files of one feed: header skipped, fields bound by position as text.

@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from carestar.__main__ import available_jobs, main
-from tests.conftest import data_dir
+from carestar.sources.feeds import FEED_COLUMNS
+from tests.conftest import as_bag, data_dir, spark_rows
+from tests.golden import golden_feeds
 
 
 def test_every_job_is_listed():
@@ -20,3 +24,28 @@ def test_runs_a_job_to_parquet(spark):
     main(["readmission_by_rating", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).columns[0] == "overall_rating"
     assert spark.read.parquet(out).count() > 0
+
+
+def test_builds_the_warehouse_from_three_csv_files(spark):
+    from carestar import jobs
+
+    folder = tempfile.mkdtemp(prefix="carestar-csv-build-")
+    feeds = golden_feeds(spark)
+    paths = [os.path.join(folder, f"{feed}.csv") for feed in FEED_COLUMNS]
+    for feed, path in zip(FEED_COLUMNS, paths):
+        getattr(feeds, feed).coalesce(1).write.option("header", True).option("escape", '"').csv(path)
+    out = os.path.join(folder, "fact")
+    main(["warehouse_build_from_csv", *paths, "--out", out])
+    fact = spark.read.parquet(out)
+    assert fact.where("measure_id = 'Hybrid_HWR'").count() == 6
+    assert fact.where("measure_id = 'OP_18b'").count() == 6
+    assert as_bag(spark_rows(fact)) == as_bag(spark_rows(jobs.warehouse_build_from_csv(spark, *paths)))
+    with open(os.path.join(paths[2], "short.csv"), "w") as fh:
+        fh.write(",".join(FEED_COLUMNS["timely_care"]) + "\n010001,Alder\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        jobs.warehouse_build_from_csv(spark, *paths)
+
+
+def test_wrong_number_of_inputs_is_refused():
+    with pytest.raises(SystemExit):
+        main(["warehouse_build_from_csv", "only-one.csv"])

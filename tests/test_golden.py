@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from carestar.operators.integrity import IntegrityError
 from carestar.plans import analyses, graph
@@ -202,6 +203,30 @@ def test_header_only_feeds(spark):
     assert w.read(spark, "fact_hospital_quality").count() == 0
 
 
+@pytest.mark.parametrize("match", ["city_state", "exact"])
+def test_stored_fact_refers_to_every_dimension_by_key(spark, match):
+    s = star(spark, match)
+    w = build_warehouse(s, tempfile.mkdtemp(prefix="carestar-keys-"))
+    fact = w.read(spark, "fact_hospital_quality")
+    described = {
+        "dim_hospital": ("hospital_key", ["facility_id"]),
+        "dim_location": ("location_key", ["city", "state", "zip_code", "county"]),
+        "dim_ownership": ("ownership_key", ["hospital_type", "ownership_type"]),
+        "dim_measure": ("measure_key", ["measure_id"]),
+        "dim_date": ("date_key", []),
+    }
+    for table, (key, columns) in described.items():
+        joined = fact.select(key, *columns).join(w.read(spark, table).select(key, *[F.col(c).alias(f"d_{c}") for c in columns]), key)
+        assert joined.count() == fact.count() > 0
+        for c in columns:
+            assert joined.where(~F.col(c).eqNullSafe(F.col(f"d_{c}"))).count() == 0
+    by_rating = analyses.readmission_by_rating_from_fact(fact, w.read(spark, "dim_hospital"))
+    assert rows(by_rating) == [
+        (5, 2, D("15.00") if match == "city_state" else D("14.50"), D("13.00"), D("16.00")),
+        (1, 1, D("15.50"), D("15.50"), D("15.50")),
+    ]
+
+
 def test_observation_table_ignores_hospital_key_problems(spark):
     from carestar.plans.warehouse import build_warehouse as build
 
