@@ -45,6 +45,8 @@ ASIDE_WORDS = {
     "pagination", "popup", "promo", "related", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget",
 }
+#: Words before one of these in a name that say an element is beside or without it.
+BESIDE_WORDS = {"has", "no", "with", "without"}
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME_WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：…]")
@@ -54,10 +56,12 @@ BLANK = re.compile(r"\s+")
 
 
 class _Node:
-    __slots__ = ("aside", "inside", "parent", "path", "tag")
+    __slots__ = ("aside", "inside", "named", "parent", "path", "tag")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
+    def __init__(self, tag: str, parent: _Node | None, aside: bool, named: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
+        #: This element and those around it whose names mark them as no article text.
+        self.named: tuple[_Node, ...] = (parent.named if parent else ()) + ((self,) if named else ())
         self.path = f"{parent.path}/{tag}" if parent else tag
         self.inside = tag == "article" or tag == "main" or bool(parent and parent.inside)
 
@@ -67,17 +71,49 @@ def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
         return True
     if tag == "header":
         return not parent.inside
-    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
-        value = "".join(values)
-        if name.lower() == "role":
-            if value.lower() in ASIDE_ROLES:
-                return True
-        elif tag not in {"html", "body", "article", "main"}:
-            if any(w.lower() in ASIDE_WORDS for w in NAME_WORDS.findall(value)):
-                return True
+    roles = ("".join(values).lower() for name, *values in ATTRIBUTE.findall(attributes) if name.lower() == "role")
+    return any(role in ASIDE_ROLES for role in roles)
+
+
+def _is_named_aside(tag: str, attributes: str) -> bool:
+    if not attributes or tag in {"html", "body", "article", "main"}:
+        return False
+    for attribute, *values in ATTRIBUTE.findall(attributes):
+        for name in "".join(values).split() if attribute.lower() != "role" else ():
+            for word in map(str.lower, NAME_WORDS.findall(name)):
+                if word in BESIDE_WORDS:
+                    break
+                if word in ASIDE_WORDS:
+                    return True
     return False
 
 
+def _without_named(blocks: list[tuple[_Node, str]]) -> list[tuple[_Node, str]]:
+    """Blocks outside elements that their names mark, unless such an element holds the page's article or most of its text."""
+    if not any(n.named for n, _ in blocks):
+        return blocks
+    articles = [_article(n) for n, _ in blocks if n.inside]
+    held: dict[_Node, int] = {}
+    for node, text in blocks:
+        for up in node.named:
+            held[up] = held.get(up, 0) + len(text)
+    if any(not a.named for a in articles):
+        kept = set()
+    elif articles:
+        kept = {up for a in articles for up in a.named}
+    else:
+        most = sum(len(t) for _, t in blocks) / 2
+        kept = {up for up, size in held.items() if size > most}
+    return [(n, t) for n, t in blocks if kept.issuperset(n.named)]
+
+
+def _article(node: _Node) -> _Node:
+    """The outermost article or main element around ``node``."""
+    while node.parent and node.parent.inside:
+        node = node.parent
+    return node
+
+
 def _blocks(page: str) -> Iterator[tuple[_Node, str]]:
     """(element, raw text) of every run of text between block boundaries, in page order."""
     node, parts, at, owner = _Node("", None, False), [], 0, None
@@ -102,7 +138,7 @@ def _blocks(page: str) -> Iterator[tuple[_Node, str]]:
         if m[2]:
             found = opened(tag)
             if found and found.parent:
-                if found.aside != found.parent.aside and parts:
+                if (found.aside, found.named) != (found.parent.aside, found.parent.named) and parts:
                     yield owner, "".join(parts)
                     parts, owner = [], None
                 node = found.parent
@@ -115,8 +151,8 @@ def _blocks(page: str) -> Iterator[tuple[_Node, str]]:
                     up = up.parent
                 if up.tag in CLOSES[tag]:
                     node = up.parent
-            child = _Node(tag, node, _is_aside(tag, m[4], node))
-            if child.aside != node.aside and parts:
+            child = _Node(tag, node, _is_aside(tag, m[4], node), _is_named_aside(tag, m[4]))
+            if (child.aside, child.named) != (node.aside, node.named) and parts:
                 yield owner, "".join(parts)
                 parts, owner = [], None
             if not m[4].endswith("/") or tag not in {"path", "g"}:
@@ -141,7 +177,7 @@ def main_text(page: str | None) -> str:
     paths above the threshold are content. The article is the smallest container around the bulk of that
     content, and every block in it counts, so that headings and short paragraphs stay.
     """
-    blocks = [(n, t) for n, raw in _blocks(page or "") if not n.aside and (t := _clean(raw))]
+    blocks = _without_named([(n, t) for n, raw in _blocks(page or "") if not n.aside and (t := _clean(raw))])
     if not blocks:
         return ""
     if any(n.inside for n, _ in blocks):

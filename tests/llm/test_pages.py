@@ -101,6 +101,15 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='content has-sidebar'>{ARTICLE}</div>", f"<div class='no-ads'>{ARTICLE}</div>",
+    f"<div class='share-page'><p>Menu</p><article>{ARTICLE}</article></div>",
+    f"<div id='related'>{ARTICLE}</div><div class='sidebar'>More</div>",
+])
+def test_names_alone_do_not_discard_the_article(page):
+    assert html_text.main_text(page) == TEXT
+
+
 def test_texts_of_real_pages(spark):
     real = table(spark, data_dir("odd"), "pages")
 
