@@ -174,7 +174,7 @@ def main_text(page: str | None) -> str:
     Blocks of text outside menus, notices, forms and the like are grouped by their tag path
     from the root. A path's text ratio is its characters per block, its punctuation ratio the
     marks per block; both are smoothed over neighbouring blocks of the page, multiplied, and
-    paths above the threshold are content. The article is the smallest container around the bulk of that
+    paths above the threshold are content. The article is the smallest container around all of that
     content, and every block in it counts, so that headings and short paragraphs stay.
     """
     blocks = _without_named([(n, t) for n, raw in _blocks(page or "") if not n.aside and (t := _clean(raw))])
@@ -190,7 +190,7 @@ def main_text(page: str | None) -> str:
     fused = _smooth((np.bincount(of, size) / each)[of]) * (1 + _smooth((np.bincount(of, marks) / each)[of]))
     score = np.bincount(of, fused) / each
     content = score[of] >= min(score.std(), score.max())
-    region = _around([n for (n, _), c in zip(blocks, content) if c], size[content])
+    region = _around([n for (n, _), c in zip(blocks, content) if c])
     return " ".join(t for n, t in blocks if _within(n, region))
 
 
@@ -200,23 +200,16 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(values, weights)[2:-2] / np.convolve(np.ones(len(values)), weights)[2:-2]
 
 
-def _around(nodes: list[_Node], sizes: np.ndarray) -> _Node:
-    """The deepest container that holds nine tenths of the content; an article is not divided further."""
+def _around(nodes: list[_Node]) -> _Node:
+    """The deepest container that holds all of the content; an article is not divided further."""
     kinds = {"", "article", "main"} if any(n.inside for n in nodes) else CONTAINERS
-    held: dict[_Node, float] = {}
-    depth: dict[_Node, int] = {}
-    for node, size in zip(nodes, sizes.tolist()):
-        chain = []
-        up: _Node | None = node
-        while up:
-            chain.append(up)
-            up = up.parent
-        for level, up in enumerate(reversed(chain)):
-            if up.tag not in kinds:
-                continue
-            held[up], depth[up] = held.get(up, 0.0) + size, level
-    enough = 0.9 * sizes.sum()
-    return max((n for n, size in held.items() if size >= enough), key=depth.__getitem__)
+    region = nodes[0]
+    for node in dict.fromkeys(nodes):
+        while not _within(node, region):
+            region = region.parent
+    while region.tag not in kinds:
+        region = region.parent
+    return region
 
 
 def _within(node: _Node | None, region: _Node) -> bool:

@@ -110,6 +110,18 @@ def test_names_alone_do_not_discard_the_article(page):
     assert html_text.main_text(page) == TEXT
 
 
+def test_content_beside_the_longest_part_stays():
+    lead, body = "A lead, with a few words, and marks.", "One, two, three; and then some more words, as before. " * 3
+    paragraphs = f"<p>{body}</p>" * 6
+    text = " ".join([body.strip()] * 6)
+    for page, want in (
+        (f"<div><div><p>{lead}</p></div><div>{paragraphs}</div></div>", f"{lead} {text}"),
+        (f"<main><p>{lead}</p><article>{paragraphs}</article></main>", f"{lead} {text}"),
+        (f"<article>{paragraphs}</article><article><p>{lead}</p></article>", f"{text} {lead}"),
+    ):
+        assert html_text.main_text(page) == want
+
+
 def test_texts_of_real_pages(spark):
     real = table(spark, data_dir("odd"), "pages")
 
