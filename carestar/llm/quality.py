@@ -13,6 +13,9 @@ WINDOW = 5
 #: Measures judged against the corpus; a document fails when one lies far above what its group usually has.
 RATES = ("symbol_rate", "dup_line_rate", "word_length")
 
+#: Documents of a group that its wider group's quartiles weigh as much as.
+WIDER_DOCS = 20
+
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add word, symbol and repetition counts of the whole ``text``; NULL has no words.
@@ -76,16 +79,34 @@ def group_limits(measured: DataFrame, groups: list[str], reach: float, least: di
     """Upper limit of every rate per group: the upper quartile plus ``reach`` times the distance between quartiles.
 
     Quartiles come from KLL sketches built per group in each task and merged, so no
-    group is gathered anywhere. ``least`` gives the smallest distance to use, for groups whose
+    group is gathered anywhere. The sketches of each group are merged with those of the wider ones (all but the last of
+    ``groups``, and so on up to the whole corpus), whose quartiles count as much as ``WIDER_DOCS`` documents of the group:
+    a few documents cannot set their own limits. ``least`` gives the smallest distance to use, for groups whose
     documents are all alike.
     """
-    sketches = measured.groupBy(*groups).agg(*[F.kll_sketch_agg_double(r).alias(r) for r in RATES])
-
-    def limit(rate: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)) for q in (0.25, 0.75))
+    sketches = cut_lineage(measured.groupBy(*groups).agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES]))
+    names = [(rate, q) for rate in RATES for q in (0.25, 0.75)]
+    limits = None
+    for level in range(len(groups) + 1):
+        keys = groups[:level]
+        merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATES])
+        own = [F.kll_sketch_get_quantile_double(F.col(rate), F.lit(q)).alias(f"own_{k}") for k, (rate, q) in enumerate(names)]
+        found = merged.where("n > 0").select(*keys, "n", *own)
+        if limits is None:
+            limits = found.select(*[F.col(f"own_{k}").alias(f"q_{k}") for k in range(len(names))])
+            continue
+        both = found.join(limits, keys[:-1]) if level > 1 else found.crossJoin(limits)
+        leaning = [
+            ((F.col("n") * F.col(f"own_{k}") + WIDER_DOCS * F.col(f"q_{k}")) / (F.col("n") + WIDER_DOCS)).alias(f"q_{k}")
+            for k in range(len(names))]
+        limits = both.select(*keys, *leaning)
+
+    def limit(k: int, rate: str) -> Column:
+        low, high = F.col(f"q_{2 * k}"), F.col(f"q_{2 * k + 1}")
         return (high + reach * F.greatest(high - low, F.lit(least[rate]))).alias(f"max_{rate}")
 
-    return sketches.select(*groups, *[limit(r) for r in RATES])
+    return limits.select(*groups, *[limit(k, rate) for k, rate in enumerate(RATES)])
 
 
 def quality_verdicts(
@@ -102,7 +123,7 @@ def quality_verdicts(
 
     ``base_failed`` marks texts under ``min_words`` words or with over ``max_repeat_percent``
     percent of them in repeated windows. Documents that pass are judged against the limits of
-    their language and source, learnt from those that pass as well. NULL languages or
+    their language and source, learnt from those that pass as well; small groups lean on their language and the corpus. NULL languages or
     sources form groups of their own. An empty table gives no rows.
     """
     least = least or {"symbol_rate": 0.02, "dup_line_rate": 0.005, "word_length": 1.0}

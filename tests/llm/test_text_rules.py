@@ -160,3 +160,12 @@ def test_limits_follow_each_group(spark):
     junk = [(400, made_up_text(rng, 60).replace(" ", " # "), "en", "prose")]
     docs = spark.createDataFrame(prose + code + junk, "doc_id long, text string, lang string, source string")
     assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(400))
+
+
+def test_small_groups_do_not_set_their_own_limits(spark):
+    rng = random.Random(4)
+    prose = [(i, made_up_text(rng, 60), "en", "prose") for i in range(200)]
+    small = [(200 + i, made_up_text(rng, 60), "en", f"small{i % 3}") for i in range(6)]
+    junk = [(300 + i, made_up_text(rng, 60).replace(" ", " ## "), ["en", "de"][i % 2], f"junk{i // 2}") for i in range(6)]
+    docs = spark.createDataFrame(prose + small + junk, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality.keep_good(docs).collect()} == set(range(206))
