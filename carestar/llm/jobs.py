@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``pages`` and ``benchmark``.
+"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each takes ``(spark, input_dir)``, works on the whole tables and returns a DataFrame.
 """
@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.llm import (
-    decontaminate, html_text, line_dedup, packing, passages, quality, simhash, token_counts, url_filter, warc,
+    decontaminate, harmonic_packing, html_text, line_dedup, manifest, packing, passages, quality, simhash,
+    token_counts, url_filter, warc, whitening,
 )
 from carestar.llm.common import table
 from carestar.session import job_folder
@@ -82,3 +84,28 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Documents grouped by long passages that they share, word for word or nearly."""
     return passages.passage_groups(table(spark, input_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Leading components of every embedding, scaled to variance 1.
+
+    ``deviation`` is NULL where it exceeds a long.
+    """
+    found = whitening.whiten(table(spark, input_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, input_dir: str, docs: DataFrame | None = None, received: dict[str, str] | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents and check every document against its root.
+
+    ``docs`` may hold the documents together with the values of a copy that was received; see ``manifest.audit``.
+    """
+    docs = table(spark, input_dir, "documents") if docs is None else docs
+    folder = job_folder(spark, input_dir, "dataset_manifest")
+    return manifest.audit(docs, folder, "doc_id", "lang", ["doc_id", "source", "lang", "n_chars", "text"], received)
+
+
+def harmonic_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences filled by length class."""
+    packed = harmonic_packing.pack_documents(table(spark, input_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.drop("ids")
