@@ -9,11 +9,14 @@ return the answer. Jobs that publish tables write them under
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators.keys import number_as_written
 from carestar.operators.tables import write_table
-from carestar.plans import analyses, audits, graph, staging, warehouse
+from carestar.plans import analyses, audits, comparisons, dashboard, graph, history, refresh, staging, warehouse
 from carestar.plans.star import QualityStar
 from carestar.session import job_folder
 from carestar.sources.feed_lines import FEED_LINES_SCHEMA
@@ -133,6 +136,16 @@ def hospital_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     return analyses.hospital_scorecard(quality_star(spark, input_dir))
 
 
+def quality_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether star rating, readmission score and emergency minutes move together across hospitals."""
+    return comparisons.quality_correlations(quality_star(spark, input_dir))
+
+
+def readmission_vs_wait_by_hospital(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per hospital, its share of worse comparisons and its readmission mean next to its emergency minutes."""
+    return comparisons.readmission_vs_wait(quality_star(spark, input_dir))
+
+
 def quality_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The headline findings in one table of nine (finding, value) rows."""
     return analyses.quality_findings(quality_star(spark, input_dir))
@@ -224,7 +237,7 @@ def fact_date_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, input_dir: str, job: str, tables: list[str], location_match: str = "city_state"):
     star = QualityStar.from_feeds(_feeds(spark, input_dir), location_match)
-    return warehouse.build_warehouse(star, job_folder(spark, input_dir, job), tables)
+    return warehouse.publish(star, job_folder(spark, input_dir, job), tables)
 
 
 def ods_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -371,7 +384,7 @@ def warehouse_build_from_files(spark: SparkSession, input_dir: str, files: dict[
     feed_files = _feed_files(spark, input_dir)
     chosen = files or staging.latest_loadable_files(feed_files)
     star = QualityStar.from_feeds(staging.feeds_from_files(feed_files, chosen))
-    built = warehouse.build_warehouse(star, job_folder(spark, input_dir, "warehouse_build_from_files"))
+    built = warehouse.publish(star, job_folder(spark, input_dir, "warehouse_build_from_files"))
     return built.quality_fact(spark)
 
 
@@ -382,7 +395,65 @@ def warehouse_build_from_csv(
     paths = (hospital_csv, readmission_csv, timely_care_csv)
     star = QualityStar.from_feeds(Feeds.from_csv(spark, *paths))
     folder = job_folder(spark, "\n".join(paths), "warehouse_build_from_csv")
-    return warehouse.build_warehouse(star, folder).quality_fact(spark)
+    return warehouse.publish(star, folder, number=number_as_written).quality_fact(spark)
+
+
+def warehouse_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Take in the feed files delivered since the last refresh and publish the warehouse anew; returns the fact."""
+    folder = job_folder(spark, input_dir, "warehouse_refresh")
+    current = refresh.refresh(spark, _feed_files(spark, input_dir), folder)
+    if current is None:
+        return spark.createDataFrame([], warehouse.FACT_SCHEMA).drop(*warehouse.DIMENSION_KEYS)
+    return current.quality_fact(spark)
+
+
+def findings_by_release(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish one warehouse release per year of deliveries and show the headline findings of each."""
+    releases = refresh.yearly_releases(
+        spark, _feed_files(spark, input_dir), job_folder(spark, input_dir, "findings_by_release"),
+        {"quality_findings": analyses.quality_findings},
+    )
+    found = [
+        built.read(spark, "quality_findings").select(F.lit(year).alias("release_year"), "finding", "value")
+        for year, built in sorted(releases.items())
+    ]
+    none = spark.createDataFrame([], "release_year int, finding string, value decimal(12,2)")
+    return reduce(DataFrame.unionByName, found, none)
+
+
+def _from_deliveries(spark: SparkSession, input_dir: str, table: str, build) -> DataFrame:
+    return history.refreshed(spark, _feed_files(spark, input_dir), job_folder(spark, input_dir, table), table, build)
+
+
+def hospital_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every past version of each hospital's name, place, ownership and rating, with the days it was valid."""
+    return _from_deliveries(spark, input_dir, "hospital_history", history.hospital_versions)
+
+
+def current_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per hospital, measure and period end: the score first reported, the current one and whether it was restated."""
+    return _from_deliveries(spark, input_dir, "current_scores", history.current_scores)
+
+
+def stable_dimension_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Keys of hospitals, locations and ownerships that later deliveries never change."""
+    return _from_deliveries(spark, input_dir, "dimension_keys", history.lasting_keys)
+
+
+def star_schema_build(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the dimensions and a fact of keys and measures; returns its rows with the attributes found by key."""
+    return warehouse.star_rows(spark, _published_star(spark, input_dir, "star_schema_build"))
+
+
+def dashboard_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the star and write its summary by measure, quarter, state, type, ownership and rating."""
+    star = _published_star(spark, input_dir, "dashboard_summary")
+    write_table(dashboard.dashboard_summary(spark, star), star.path("dashboard_summary"))
+    return star.read(spark, "dashboard_summary")
+
+
+def _published_star(spark: SparkSession, input_dir: str, job: str) -> warehouse.Warehouse:
+    return warehouse.publish_star(QualityStar.from_feeds(_feeds(spark, input_dir)), job_folder(spark, input_dir, job))
 
 
 # Streaming ------------------------------------------------------------------------------

@@ -82,6 +82,18 @@ def unmatched_rows(child: DataFrame, child_key: str, parent: DataFrame, parent_k
     return child.join(keys, fold(child[child_key]) == F.col("_parent_key"), "left_anti")
 
 
+def dangling_keys(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    """(check_name, violations): rows whose ``key`` is NULL or stands in no row of ``parent``.
+
+    Rows are counted per key before they meet the parent, so a key shared by many rows costs one.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    lost = per_key.join(parent.select(key), key, "left_anti")
+    return lost.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit(f"{key}_in_dimension").alias("check_name"), "violations"
+    )
+
+
 def enforce(report: DataFrame, what: str) -> None:
     """Raise when any check of a (check_name, violations) report has violations.
 

@@ -20,8 +20,9 @@ after a lost executor sends each row where the first attempt did:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 
@@ -63,8 +64,25 @@ def number_rows(
         .write.mode("errorifexists")
         .parquet(staging_path)
     )
-    schema = df.select(*columns).schema
-    staged = spark.read.schema(schema).parquet(staging_path).select(
+    return _keyed_by_position(spark, staging_path, df.select(*columns).schema, key)
+
+
+def number_as_written(df: DataFrame, key: str, staging_path: str, copies: str | None = None) -> DataFrame:
+    """``df`` with a leading ``key`` column numbering its rows 1..n in the order in which they were written.
+
+    Takes the arguments of ``number_rows`` but neither groups nor sorts: the rows are written once
+    and numbered by their place. A rerun may give a row another number.
+    """
+    if copies:
+        df = df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).drop("_copy", copies)
+    df.write.mode("errorifexists").parquet(staging_path)
+    return _keyed_by_position(df.sparkSession, staging_path, df.schema, key)
+
+
+def _keyed_by_position(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Rows of the files in ``path``, numbered by the rows in earlier files plus the position in their own."""
+    columns = schema.names
+    staged = spark.read.schema(schema).parquet(path).select(
         *columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     files = staged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))

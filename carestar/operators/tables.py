@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carestar.operators.releases import hadoop_path
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write as Parquet, replacing the previous output of the same job."""
@@ -40,8 +41,6 @@ class TransientFolder:
         return self
 
     def __exit__(self, *exc) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hadoop_path):
-            fs.delete(hadoop_path, True)
+        folder, fs = hadoop_path(self.spark, self.root)
+        if fs.exists(folder):
+            fs.delete(folder, True)

@@ -12,7 +12,7 @@ unknown facilities are dropped by a semi-join, which never multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions import fold, parse_date, parse_decimal, parse_int, without_sentinel
@@ -41,8 +41,8 @@ HOSPITAL_COLUMNS = [
 COMPARISON_WIDTH = 100
 
 
-def clean_hospitals(hospital_general: DataFrame) -> DataFrame:
-    """ods_hospitals: one row per feed row, text copied unchanged, rating as an integer."""
+def clean_hospitals(hospital_general: DataFrame, *more: str | Column) -> DataFrame:
+    """ods_hospitals: one row per feed row, text copied unchanged, rating as an integer; ``more`` columns follow."""
     return hospital_general.select(
         "facility_id",
         "facility_name",
@@ -53,6 +53,7 @@ def clean_hospitals(hospital_general: DataFrame) -> DataFrame:
         "hospital_type",
         F.col("hospital_ownership").alias("ownership_type"),
         parse_int("overall_rating").alias("overall_rating"),
+        *more,
     )
 
 

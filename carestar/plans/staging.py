@@ -40,7 +40,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stage(feed_files: DataFrame, feed: str) -> DataFrame:
     """The staged text feed of one feed over all delivered files."""
-    return staged_feed(parsed_lines(feed_files), feed)
+    return staged_feed(parsed_lines(feed_files.where(feed_of("file_name") == feed)), feed)
 
 
 def malformed_feed_lines(feed_files: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ class QualityStar:
         calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
         default_date_key: int = DEFAULT_DATE_KEY,
         hot_rows: int = DEFAULT_HOT_ROWS,
+        feeds: Feeds | None = None,
     ):
         if location_match not in LOCATION_MATCHES:
             raise ValueError(f"location_match must be one of {LOCATION_MATCHES}")
@@ -76,13 +77,14 @@ class QualityStar:
         self.calendar = calendar
         self.default_date_key = default_date_key
         self.hot_rows = hot_rows
+        self.feeds = feeds
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, location_match: str = "city_state", **kwargs) -> "QualityStar":
         hospitals = ods.clean_hospitals(feeds.hospital_general)
         readmissions = ods.typed_readmissions(feeds.unplanned_visits)
         waits = ods.typed_wait_times(feeds.timely_care)
-        return cls(hospitals, readmissions, waits, location_match, **kwargs)
+        return cls(hospitals, readmissions, waits, location_match, feeds=feeds, **kwargs)
 
     @classmethod
     def from_ods(
@@ -101,7 +103,7 @@ class QualityStar:
     def with_location_match(self, location_match: str) -> "QualityStar":
         return QualityStar(
             self.hospitals, self.readmission_rows, self.wait_rows, location_match,
-            self.calendar, self.default_date_key, self.hot_rows,
+            self.calendar, self.default_date_key, self.hot_rows, self.feeds,
         )
 
     # ODS tables -----------------------------------------------------------------
@@ -344,6 +346,23 @@ class QualityStar:
             )
         )
 
+    def missing_id_checks(self, readmissions: bool, waits: bool) -> list[DataFrame]:
+        """(check_name, violations): feed rows without a facility or measure id.
+
+        They are counted before the measure filter and the join to known hospitals, which would drop
+        them unseen. A star over already typed tables has no such rows to count.
+        """
+        if self.feeds is None:
+            return []
+        wanted = [("unplanned_visits", self.feeds.unplanned_visits)] * readmissions
+        wanted += [("timely_care", self.feeds.timely_care)] * waits
+        return [
+            feed.agg(F.count_if(F.col("facility_id").isNull() | F.col("measure_id").isNull()).alias("violations")).select(
+                F.lit(f"{name}_ids_present").alias("check_name"), F.col("violations").cast("bigint").alias("violations")
+            )
+            for name, feed in wanted
+        ]
+
     def calendar_orphans(self, obs: DataFrame, measure_id: str) -> DataFrame:
         """Fact rows, grouped by (measure_id, facility_id, date_key), whose date key is not in the calendar."""
         start, end = self.calendar

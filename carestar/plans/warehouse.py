@@ -5,20 +5,23 @@ key, required columns, widths, calendar references of the fact) before any
 table is written, then writes the ODS tables, the five dimensions and the
 fact. Outputs are replaced as a whole by a rerun; the intermediate sorted
 copies used to assign dense keys live in a run-owned transient folder that
-is removed after the load.
+is removed after the load. ``publish`` writes all tables as one release, which
+readers see from one moment to the next.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestar.operators.integrity import enforce, text_length
-from carestar.operators.keys import number_rows
+from carestar.operators.integrity import dangling_keys, enforce, text_length
+from carestar.operators.keys import number_as_written, number_rows
+from carestar.operators.releases import Releases
 from carestar.operators.tables import TransientFolder, write_table
 from carestar.plans import ods
 from carestar.plans.dimensions import LOCATION_COLUMNS, OWNERSHIP_COLUMNS, date_dimension, measure_dimension
@@ -48,6 +51,12 @@ WAREHOUSE_TABLES = [
     "fact_hospital_quality",
 ]
 
+# The star that dashboards join by key: its fact holds keys and measures only.
+STAR_KEYS = ["date_key", *DIMENSION_KEYS]
+STAR_FACT_COLUMNS = [*STAR_KEYS, "decimal_score", "integer_score", "compared_to_national"]
+STAR_TABLES = ["dim_date", *KEYED_DIMENSIONS, "fact_measures"]
+# Facts over both measures; their rows carry the keys of the dimensions.
+KEYED_FACTS = {"fact_hospital_quality", "fact_measures"}
 
 FACT_SCHEMA = T.StructType(
     [
@@ -151,32 +160,34 @@ def key_checks(df: DataFrame, key: str, table: str) -> DataFrame:
 
 # Tables built from the hospital feed, so the hospital checks apply to them.
 HOSPITAL_BASED = {"ods_hospitals", "dim_hospital", "dim_location", "dim_ownership",
-                  "fact_hospital_quality", "fact_readmissions", "fact_er_wait_times"}
+                  *KEYED_FACTS, "fact_readmissions", "fact_er_wait_times"}
 
 
-def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None = None) -> Warehouse:
+def build_warehouse(
+    star: QualityStar, out_dir: str, tables: list[str] | None = None, number=number_rows
+) -> Warehouse:
     """Validate, then write the requested tables (default: all nine) under ``out_dir``.
 
     Every check runs before the first table is published; on a violation it
-    raises ``IntegrityError`` and writes nothing. Dense keys are assigned
-    through a run-owned transient folder that is removed afterwards.
+    raises ``IntegrityError`` and writes nothing. Dense keys are assigned by
+    ``number`` through a run-owned transient folder that is removed afterwards.
     """
     spark = star.hospitals.sparkSession
     wanted = tables or WAREHOUSE_TABLES
-    checks = []
-    if "fact_hospital_quality" in wanted:
+    checks = star.missing_id_checks("ods_readmissions" in wanted, "ods_er_wait_times" in wanted)
+    if KEYED_FACTS & set(wanted):
         checks.append(comparison_width_check(star.ods_readmissions()))
     star.validate(
-        readmissions=bool({"fact_hospital_quality", "fact_readmissions"} & set(wanted)),
-        waits=bool({"fact_hospital_quality", "fact_er_wait_times"} & set(wanted)),
+        readmissions=bool({*KEYED_FACTS, "fact_readmissions"} & set(wanted)),
+        waits=bool({*KEYED_FACTS, "fact_er_wait_times"} & set(wanted)),
         extra_checks=checks,
         hospitals=bool(HOSPITAL_BASED & set(wanted)),
     )
     warehouse = Warehouse(out_dir)
     with TransientFolder(spark, checkpoint_dir(spark)) as staging:
         built: dict[str, DataFrame] = {}
-        builders = _lazy_tables(star, staging, built)
-        first = [t for t in KEYED_DIMENSIONS if t in wanted or "fact_hospital_quality" in wanted]
+        builders = _lazy_tables(star, staging, built, number)
+        first = [t for t in KEYED_DIMENSIONS if t in wanted or KEYED_FACTS & set(wanted)]
         rest = [t for t in wanted if t not in first]
         with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
             # build every table first (keyed tables are sorted into the transient folder),
@@ -193,28 +204,78 @@ def build_warehouse(star: QualityStar, out_dir: str, tables: list[str] | None =
     return warehouse
 
 
-def _lazy_tables(star: QualityStar, staging: TransientFolder, built: dict[str, DataFrame]) -> dict:
+def publish(star: QualityStar, root: str, tables: list[str] | None = None, number=number_rows) -> Warehouse:
+    """``build_warehouse`` as one new release under ``root``: readers see all of its tables or none."""
+    with Releases(star.hospitals.sparkSession, root).new() as release:
+        return build_warehouse(star, release.path, tables, number)
+
+
+def published(spark: SparkSession, root: str) -> Warehouse | None:
+    """The newest release under ``root``, or None before the first."""
+    latest = Releases(spark, root).latest()
+    return Warehouse(latest) if latest else None
+
+
+def publish_star(star: QualityStar, root: str) -> Warehouse:
+    """Publish the dimensions and a fact that refers to them by key alone.
+
+    The stored fact is checked against the stored dimensions; a key that leads nowhere raises
+    ``IntegrityError`` and nothing is published.
+    """
+    spark = star.hospitals.sparkSession
+    with Releases(spark, root).new() as release:
+        built = build_warehouse(star, release.path, STAR_TABLES, number_as_written)
+        check_star_keys(spark, built)
+    return built
+
+
+def check_star_keys(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Fail unless every key of the stored fact stands in its stored dimension."""
+    fact = warehouse.read(spark, "fact_measures")
+    checks = [dangling_keys(fact, k, warehouse.read(spark, d)) for k, d in zip(STAR_KEYS, STAR_TABLES)]
+    enforce(reduce(DataFrame.unionByName, checks), "star schema")
+
+
+def star_rows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The stored fact with the attributes that its keys lead to."""
+    rows = warehouse.read(spark, "fact_measures")
+    for key, dimension, attributes in [
+        ("hospital_key", "dim_hospital", ["facility_id"]),
+        ("location_key", "dim_location", LOCATION_COLUMNS),
+        ("ownership_key", "dim_ownership", OWNERSHIP_COLUMNS),
+        ("measure_key", "dim_measure", ["measure_id"]),
+    ]:
+        rows = rows.join(warehouse.read(spark, dimension).select(key, *attributes), key)
+    return rows.select("fact_key", *STAR_KEYS, "facility_id", "measure_id", *LOCATION_COLUMNS, *OWNERSHIP_COLUMNS,
+                       "decimal_score", "integer_score", "compared_to_national")
+
+
+def _lazy_tables(star: QualityStar, staging: TransientFolder, built: dict[str, DataFrame], number) -> dict:
     """Function per table that builds it; the fact takes its dimensions from ``built``."""
     spark = star.hospitals.sparkSession
     return {
         "ods_hospitals": lambda: star.hospitals,
-        "ods_readmissions": lambda: number_rows(star.ods_readmissions(), "observation_id", staging.path("readm")),
-        "ods_er_wait_times": lambda: number_rows(star.ods_wait_times(), "observation_id", staging.path("waits")),
+        "ods_readmissions": lambda: number(star.ods_readmissions(), "observation_id", staging.path("readm")),
+        "ods_er_wait_times": lambda: number(star.ods_wait_times(), "observation_id", staging.path("waits")),
         "dim_date": lambda: date_dimension(spark, *star.calendar),
-        "dim_hospital": lambda: number_rows(
+        "dim_hospital": lambda: number(
             star.hospitals.select("facility_id", "facility_name", "overall_rating"), "hospital_key",
             staging.path("hospital"),
         ),
-        "dim_location": lambda: number_rows(
+        "dim_location": lambda: number(
             star.dim_location.select(*LOCATION_COLUMNS), "location_key", staging.path("location")
         ),
-        "dim_ownership": lambda: number_rows(
+        "dim_ownership": lambda: number(
             star.dim_ownership.select(*OWNERSHIP_COLUMNS), "ownership_key", staging.path("ownership")
         ),
-        "dim_measure": lambda: number_rows(measure_dimension(spark), "measure_key", staging.path("measure")),
-        "fact_hospital_quality": lambda: number_rows(
+        "dim_measure": lambda: number(measure_dimension(spark), "measure_key", staging.path("measure")),
+        "fact_hospital_quality": lambda: number(
             fact_rows(star, built, "_copies"), "fact_key", staging.path("fact"), copies="_copies"
         ),
+        "fact_measures": lambda: number(
+            fact_rows(star, built, "_copies").select(*STAR_FACT_COLUMNS, "_copies"), "fact_key",
+            staging.path("measures"), copies="_copies",
+        ),
         "fact_readmissions": star.fact_readmissions,
         "fact_er_wait_times": star.fact_wait_times,
     }

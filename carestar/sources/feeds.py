@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Hospital feed layout: 38 text columns, in delivery order. The 24 trailing
@@ -74,9 +75,29 @@ class Feeds:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, hospitals: str, readmissions: str, timely_care: str) -> "Feeds":
-        """Read the feeds from CSV files or folders; a row with the wrong number of fields fails the load."""
+        """Read the feeds from CSV files or folders, quoted line breaks included.
+
+        A record with the wrong number of fields or an open quote fails the load.
+        """
         paths = (hospitals, readmissions, timely_care)
-        return cls(*(read_feed_csv(spark, path, name) for path, name in zip(paths, FEED_COLUMNS)))
+        return cls(*(
+            read_feed_csv(spark, path, name, has_quoted_breaks(spark, path)) for path, name in zip(paths, FEED_COLUMNS)
+        ))
+
+
+def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether records of a CSV file or folder run over several lines; raises when a file leaves a quote open.
+
+    A line that a quoted break cuts in two holds an odd number of quotes, and so does a whole file with an
+    open quote. Only files with such breaks must be read by one task each.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), (quotes % 2).alias("odd"))
+    files = lines.groupBy("file").agg(F.sum("odd").alias("odd"))
+    found = files.agg(F.max("odd").alias("cut"), F.min(F.when(F.col("odd") % 2 == 1, F.col("file"))).alias("open")).first()
+    if found["open"]:
+        raise ValueError(f"malformed CSV: {found['open']} leaves a quote open")
+    return bool(found["cut"])
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
@@ -84,7 +105,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
 
     Doubled quotes inside quoted fields are read as one quote; empty fields,
     quoted or not, become NULL. A row with the wrong number of fields fails
-    the read (FAILFAST). ``multi_line`` allows quoted line breaks but stops
+    the read (FAILFAST), and so does text after a closing quote. ``multi_line`` allows quoted line breaks but stops
     Spark from splitting a file across tasks, so it is off by default.
     """
     return (
@@ -95,5 +116,6 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool =
         .option("mode", "FAILFAST")
         .option("columnPruning", False)  # else a short row passes when its missing columns are not used
         .option("multiLine", multi_line)
+        .option("unescapedQuoteHandling", "RAISE_ERROR")
         .csv(path)
     )
