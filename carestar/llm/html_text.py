@@ -175,7 +175,8 @@ def main_text(page: str | None) -> str:
     from the root. A path's text ratio is its characters per block, its punctuation ratio the
     marks per block; both are smoothed over neighbouring blocks of the page, multiplied, and
     paths above the threshold are content. The article is the smallest container around all of that
-    content, and every block in it counts, so that headings and short paragraphs stay.
+    content, and every block in it counts, so that headings and short paragraphs stay. Where no element
+    is marked as the article, parts of the container go whose paths score less than half of the page's text.
     """
     blocks = _without_named([(n, t) for n, raw in _blocks(page or "") if not n.aside and (t := _clean(raw))])
     if not blocks:
@@ -191,7 +192,22 @@ def main_text(page: str | None) -> str:
     score = np.bincount(of, fused) / each
     content = score[of] >= min(score.std(), score.max())
     region = _around([n for (n, _), c in zip(blocks, content) if c])
-    return " ".join(t for n, t in blocks if _within(n, region))
+    typical = float((score[of] * size).sum() / size.sum())
+    strong = {_part(n, region) for (n, _), s in zip(blocks, score[of]) if s >= typical / 2}
+    return " ".join(t for n, t in blocks if _within(n, region) and (n.inside or _belongs(n, _part(n, region), strong)))
+
+
+def _part(node: _Node, region: _Node) -> _Node:
+    """The element right below ``region`` that holds ``node``; ``node`` itself where there is none."""
+    part = node
+    while node and node is not region:
+        part, node = node, node.parent
+    return part
+
+
+def _belongs(node: _Node, part: _Node, strong: set[_Node]) -> bool:
+    """Whether a block is part of the text: parts with text like the article's, single paragraphs and the title are."""
+    return part in strong or part.tag not in CONTAINERS or "/h1" in node.path
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:

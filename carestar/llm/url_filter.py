@@ -49,8 +49,8 @@ def rule_for(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges ``a``, ``b`` from pages to the URL that a canonical link or a meta refresh names.
 
-    Targets that start with ``/`` or ``//`` are completed from the page's own URL; other
-    relative targets are left out, as are pages without a URL.
+    Relative targets are completed from the page's own URL. Pages without one and links to other
+    schemes, such as mail addresses, or to a place on the same page are left out.
     """
     tag = r"(?is)<{}\b[^>]*\b{}\s*=\s*[\"']?{}\b[^>]*>"
     value = r"(?is)\b{}\s*=\s*(?:\"\s*{}([^\"]*)\"|'\s*{}([^']*)'|{}([^\s\"'>]+))"
@@ -63,14 +63,29 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     refresh = attribute(F.regexp_extract(html, tag.format("meta", "http-equiv", "refresh"), 0), "content", r"[\d.]*\s*[;,]\s*url\s*=\s*[']?")
     has_link = F.col(html).rlike("(?i)canonical|http-equiv") & F.col(url).isNotNull()
     found = pages.where(has_link).select(F.col(url).alias("a"), F.explode(F.array(canonical, refresh)).alias("b"))
-    scheme, host = F.regexp_extract("a", r"(?s)^(.*?)://", 1), F.regexp_extract("a", AUTHORITY, 1)
+    found = found.withColumn("b", F.replace("b", F.lit("&amp;"), F.lit("&"))).where("b <> '' and b not like '#%'")
+    scheme = F.regexp_extract("a", r"(?s)^(.*?)://", 1)
+    site = F.concat(scheme, F.lit("://"), F.regexp_extract("a", AUTHORITY, 1))
+    path = path_of(F.col("a"))
     target = (
-        F.when(F.col("b").startswith("//"), F.concat(scheme, F.lit(":"), "b"))
-        .when(F.col("b").startswith("/"), F.concat(scheme, F.lit("://"), host, "b"))
-        .when(F.col("b").contains("://"), F.col("b")))
+        F.when(F.col("b").contains("://"), F.col("b"))
+        .when(F.col("b").startswith("//"), F.concat(scheme, F.lit(":"), "b"))
+        .when(F.col("b").startswith("/"), F.concat(site, without_dots(F.col("b"))))
+        .when(F.col("b").startswith("?"), F.concat(site, path, "b"))
+        .when(~F.col("b").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(
+            site, without_dots(F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1), "b")))))
     return found.select("a", target.alias("b")).where("b is not null and a <> b")
 
 
+def without_dots(path: Column) -> Column:
+    """An absolute path, query included, without its ``.`` and ``..`` steps."""
+    steps = F.split(F.regexp_extract(path, r"(?s)^/([^?#]*)", 1), "/")
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.concat(F.lit("/"), F.array_join(walked, "/"), F.regexp_extract(path, r"(?s)^[^?#]*(.*)$", 1))
+
+
 def url_verdicts(
     pages: DataFrame,
     rules: list[UrlRule],

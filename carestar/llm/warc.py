@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from io import BytesIO
 from itertools import islice
@@ -125,6 +126,12 @@ def write_archives(
     writer.option("lineSep", RECORD_END).text(folder)
 
 
+#: Header line of an HTTP response whose body comes in chunks.
+CHUNKED = re.compile(rb"^transfer-encoding\s*:.*\bchunked\b", re.I | re.M)
+#: Record types that hold pages or parts of them; others, such as requests and notes on the crawl, are passed over.
+PAGE_TYPES = {"response", "revisit", "resource", "continuation"}
+
+
 def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of every record in a gzip archive; raises ValueError where one is malformed or cut short."""
     with gzip.open(BytesIO(content)) as archive:
@@ -144,14 +151,23 @@ def archive_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page(fields: dict[str, str], block: bytes) -> tuple:
-    """Output row of a revisit or of a complete response block."""
-    digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
+    """Output row of a revisit or of a complete response block.
+
+    Archives of other writers name pages by their address and may leave out digests and lengths.
+    """
+    page, kind = fields.get("x-page-id", fields.get("warc-target-uri")), fields["warc-type"]
+    method, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
     if kind == "revisit":
-        return fields.get("x-page-id"), int(fields["x-payload-length"]), digest, kind, fields["x-refers-to-page"], None
-    payload = unchunked(block.partition(b"\r\n\r\n")[2])
-    if payload_digest(payload) != digest:
-        raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
-    return fields.get("x-page-id"), len(payload), digest, kind, None, payload
+        length = fields.get("x-payload-length")
+        target = fields.get("x-refers-to-page", fields.get("warc-refers-to-target-uri", fields.get("warc-refers-to")))
+        return page, length and int(length), digest or None, kind, target, None
+    head, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+    payload = unchunked(body) if CHUNKED.search(head) else body
+    own = payload_digest(payload)
+    # some writers take the digest before they undo the chunks
+    if method.lower() == "sha1" and digest not in (own, payload_digest(body)):
+        raise ValueError(f"the payload of {fields.get('warc-record-id')} does not match its digest")
+    return page, len(payload), own, kind, None, payload
 
 
 PAGE_COLUMNS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
@@ -166,13 +182,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Records that came in one piece are decoded where they are read. Continuation records are
     grouped with their response by its record id, put in order of their segment
     numbers, checked for gaps and for the total length, and then decoded. A broken record fails the read.
+    Archives of other writers are read as well; their pages go by their address instead of an id.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
 
     def found(batches: Iterator[pd.DataFrame], in_parts: bool) -> Iterator[list[tuple[dict[str, str], bytes]]]:
         for batch in batches:
             for content in batch["content"]:
-                own = (r for r in archive_records(content) if ("warc-segment-number" in r[0]) == in_parts)
+                own = (
+                    r for r in archive_records(content)
+                    if r[0]["warc-type"] in PAGE_TYPES and ("warc-segment-number" in r[0]) == in_parts)
                 while some := list(islice(own, 200)):
                     yield some
 

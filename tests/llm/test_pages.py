@@ -65,6 +65,27 @@ def test_files_larger_than_a_read_split_keep_every_record(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(kind, block, **fields):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:x>", **{k.replace("_", "-"): v for k, v in fields.items()}, "Content-Length": len(block)}
+        return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    sha1 = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s"
+    records = [
+        record("warcinfo", b"software: made up"), record("request", b"GET / HTTP/1.1\r\n\r\n", WARC_Target_URI="http://a/"),
+        record("response", http % (b"Server: x", b"plain"), WARC_Target_URI="http://a/", WARC_Payload_Digest=sha1(b"plain")),
+        record("response", http % (b"transfer-encoding: Chunked", b"3\r\nabc\r\n0\r\n\r\n"), WARC_Target_URI="http://b/",
+               WARC_Payload_Digest=sha1(b"3\r\nabc\r\n0\r\n\r\n")),
+        record("resource", b"file", WARC_Target_URI="http://c/"),
+        record("revisit", b"", WARC_Target_URI="http://d/", WARC_Refers_To_Target_URI="http://a/"),
+    ]
+    (tmp_path / "part.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    got = {r["page_id"]: (r["record_type"], r["payload"] and bytes(r["payload"]), r["refers_to"]) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert got == {"http://a/": ("response", b"plain", None), "http://b/": ("response", b"abc", None),
+                   "http://c/": ("resource", b"file", None), "http://d/": ("revisit", None, "http://a/")}
+
+
 def test_a_missing_segment_fails_the_read(spark, tmp_path):
     records = list(warc.page_records(1, "https://a.example/", b"x" * 500, None, "2025-01-01T00:00:00Z", size=200))
     assert len(records) > 2
@@ -110,6 +131,18 @@ def test_names_alone_do_not_discard_the_article(page):
     assert html_text.main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='links'>Home World Sport</div>", ""),
+    ("<div><a href=/>Home</a> <a href=/w>World</a></div><div><ul><li>Sport<li>Weather</ul></div>", ""),
+    ("", "<div>© 2024 Example Ltd. All rights reserved.</div>"),
+    ("<section>Menu</section>", "<div><ul><li>Terms<li>Imprint</ul></div>"),
+])
+def test_unnamed_menus_and_notices_go_by_their_paths(before, after):
+    body = "One, two, three; and then some more words, as before. " * 3
+    page = f"{before}<div id='content'><h1>A title</h1>{f'<p>{body}</p>' * 5}<ul><li>Short</ul></div>{after}"
+    assert html_text.main_text(page) == " ".join(["A title", *[body.strip()] * 5, "Short"])
+
+
 def test_content_beside_the_longest_part_stays():
     lead, body = "A lead, with a few words, and marks.", "One, two, three; and then some more words, as before. " * 3
     paragraphs = f"<p>{body}</p>" * 6
@@ -154,6 +187,17 @@ def test_rules_decide(spark):
         assert got == sorted((r["page_id"], *plain_verdict(r["url"])) for r in df.collect()) if df is not real else len(got) == df.count()
 
 
+@pytest.mark.parametrize("href, target", [
+    ("b.html", "https://h.com/d/b.html"), ("./b?x=1&amp;y=2", "https://h.com/d/b?x=1&y=2"), ("../b", "https://h.com/b"),
+    ("../../../b/./c/", "https://h.com/b/c/"), ("?q=1", "https://h.com/d/a.html?q=1"), ("/r/../s", "https://h.com/s"),
+    ("//o.org/x", "https://o.org/x"), ("http://o.org", "http://o.org"), ("mailto:x@y.z", None), ("#top", None), ("", None),
+])
+def test_relative_links_lead_to_whole_addresses(spark, href, target):
+    page = [("https://h.com/d/a.html?old=1", f'<link rel="canonical" href="{href}">')]
+    found = url_filter.page_links(spark.createDataFrame(page, "url string, html string")).collect()
+    assert [r["b"] for r in found] == ([target] if target else [])
+
+
 def test_aliases_take_block_decisions(spark):
     rows = [
         (1, "https://a.net/1", '<link href="https://b.com/de/x" rel="canonical">'),  # its canonical address is blocked
