@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carestar.operators.keys import number_as_written
 from carestar.operators.tables import write_table
-from carestar.plans import analyses, audits, comparisons, dashboard, graph, history, refresh, staging, warehouse
+from carestar.plans import analyses, audits, comparisons, dashboard, expectation, graph, history, refresh, staging, warehouse
 from carestar.plans.star import QualityStar
 from carestar.session import job_folder
 from carestar.sources.feed_lines import FEED_LINES_SCHEMA
@@ -141,6 +141,11 @@ def quality_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     return comparisons.quality_correlations(quality_star(spark, input_dir))
 
 
+def expected_readmission(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every hospital's readmission mean next to what its rating, type, ownership and state let expect."""
+    return expectation.expected_readmission(quality_star(spark, input_dir, waits=False))
+
+
 def readmission_vs_wait_by_hospital(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per hospital, its share of worse comparisons and its readmission mean next to its emergency minutes."""
     return comparisons.readmission_vs_wait(quality_star(spark, input_dir))

@@ -50,7 +50,7 @@ def hospital_versions(history: FeedHistory, taken: DataFrame) -> DataFrame:
     The newest row of each listed quarter counts. A version ends when any column differs from the
     quarter listed before; text is compared ignoring case and trailing spaces.
     """
-    rows = history.staged("hospital_general", taken).where("facility_id is not null")
+    rows = history.dated("hospital_general", taken).where("facility_id is not null")
     typed = ods.clean_hospitals(rows.withColumn("_order", delivery_order()), "_order", file_quarter().alias("_quarter"))
     newest = typed.groupBy(fold("facility_id").alias("_facility"), "_quarter").agg(
         F.max_by(F.struct(*ods.HOSPITAL_COLUMNS), "_order").alias("row"))
@@ -75,7 +75,7 @@ def current_scores(history: FeedHistory, taken: DataFrame) -> DataFrame:
     """
     parts = []
     for feed in OBSERVATION_FEEDS:
-        rows = history.staged(feed, taken)
+        rows = history.dated(feed, taken)
         parts.append(rows.select(
             F.lit(feed).alias("feed"), "facility_id", "measure_id", parse_date("end_date").alias("end_date"),
             parse_decimal("score").alias("score"), delivery_order().alias("order")))
@@ -102,7 +102,7 @@ def lasting_keys(history: FeedHistory, taken: DataFrame) -> DataFrame:
     known = spark.read.schema(KEYS_SCHEMA).parquet(f"{before}/dimension_keys") if before else spark.createDataFrame([], KEYS_SCHEMA)
     new_files = taken.where(F.col("staged_in") == taken.agg(F.max("staged_in")).first()[0])
     rows = ods.clean_hospitals(
-        history.staged("hospital_general", new_files), "file_name", F.struct("first_delivered_at", "file_name", "line_no").alias("first"))
+        history.dated("hospital_general", new_files), "file_name", F.struct("first_delivered_at", "file_name", "line_no").alias("first"))
     each = []
     for dimension, columns in DIMENSIONS.items():
         texts = [(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in DIMENSION_COLUMNS]

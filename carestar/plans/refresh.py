@@ -21,7 +21,7 @@ from carestar.operators.tables import write_table
 from carestar.plans import staging
 from carestar.plans.star import QualityStar
 from carestar.plans.warehouse import Warehouse, build_warehouse, published, star_from_warehouse
-from carestar.sources.feeds import FEED_COLUMNS, Feeds
+from carestar.sources.feeds import FEED_COLUMNS, Feeds, read_feed
 
 # Deliveries taken in so far, and the release that staged their file (NULL for files known before).
 TAKEN_SCHEMA = "delivery_id bigint, file_name string, delivered_at timestamp_ntz, staged_in string"
@@ -82,17 +82,17 @@ class FeedHistory:
         return self.spark.read.schema(TAKEN_SCHEMA).parquet(f"{folder}/taken_deliveries")
 
     def staged(self, feed: str, taken: DataFrame) -> DataFrame:
-        """Staged text rows of one feed from all files among ``taken``.
-
-        They carry the file's name and first arrival and their line number.
-        """
+        """Staged text rows of one feed from all files among ``taken``, with file name and line number."""
         # one short name per run that staged files
         runs = [r[0] for r in taken.where("staged_in is not null").select("staged_in").distinct().collect()]
         schema = STAGED_SCHEMA + "".join(f", {c} string" for c in FEED_COLUMNS[feed])
         folders = [f"{self.releases.root}/staged/{run}/{staging.STAGED_TABLES[feed]}" for run in sorted(runs)]
-        rows = self.spark.read.schema(schema).parquet(*folders) if runs else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders) if runs else self.spark.createDataFrame([], schema)
+
+    def dated(self, feed: str, taken: DataFrame) -> DataFrame:
+        """``staged`` rows with the first arrival of their file."""
         arrivals = taken.groupBy("file_name").agg(F.min("delivered_at").alias("first_delivered_at"))
-        return rows.join(arrivals, "file_name")
+        return self.staged(feed, taken).join(arrivals, "file_name")
 
 
 def refresh(
@@ -113,8 +113,10 @@ def refresh(
         return published(spark, root)
     with history.releases.new(label) as release:
         taken = history.take_in(feed_files, release)
+        # every dimension and fact starts from the hospitals, so they are written down once
+        write_table(newest_hospitals(history.dated("hospital_general", taken)), f"{release.path}/current_hospitals")
         feeds = Feeds(
-            newest_hospitals(history.staged("hospital_general", taken)),
+            read_feed(spark, f"{release.path}/current_hospitals", "hospital_general"),
             history.staged("unplanned_visits", taken),
             history.staged("timely_care", taken),
         )

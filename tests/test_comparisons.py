@@ -6,6 +6,7 @@ import math
 import random
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 
 from carestar import jobs
@@ -78,6 +79,23 @@ def test_readmission_vs_wait_by_hand(spark):
     }
 
 
+def test_expected_scores_solve_the_least_squares(spark):
+    star = jobs.quality_star(spark, data_dir("sf0.01"), waits=False)
+    found = {r["facility_id"]: r for r in jobs.expected_readmission(spark, data_dir("sf0.01")).collect()}
+    states = {r[0]: r[1] for r in star.hospital_locations.groupBy("fac_f").agg({"state": "min"}).collect()}
+    hospitals = [r for r in star.hospital_profile.collect() if r["facility_id"] in found]
+    assert len(hospitals) == len(found) > 50
+    keys = [(r["overall_rating"], ("t", r["hospital_type"].rstrip(" ").lower()), ("o", r["ownership_type"].rstrip(" ").lower()),
+             ("s", states[r["fac_f"]].rstrip(" ").lower())) for r in hospitals]
+    columns = sorted({k for row in keys for k in row}, key=repr)
+    design = np.array([[1.0, *[k in row for k in columns]] for row in keys])
+    observed = np.array([found[r["facility_id"]]["observed_score"] for r in hospitals])
+    fitted = design @ np.linalg.lstsq(design, observed, rcond=None)[0]
+    assert [found[r["facility_id"]]["expected_score"] for r in hospitals] == pytest.approx(fitted.tolist(), abs=1e-8)
+    # what is left adds up to nothing within every category
+    assert np.abs(design.T @ (observed - fitted)).max() < 1e-7
+
+
 def test_summary_gives_the_means_of_the_analyses(spark):
     summary = jobs.dashboard_summary(spark, data_dir("sf0.01"))
     star = jobs.quality_star(spark, data_dir("sf0.01"))
