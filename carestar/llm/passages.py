@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from carestar.llm.common import cut_lineage, lower_words, shingle_hashes
+from carestar.llm.common import cut_lineage, lower_words
 from carestar.llm.components import connected_components
 from carestar.llm.decontaminate import merge_spans
 from carestar.operators.tables import TransientFolder
@@ -25,23 +25,26 @@ PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 #: Shingles in the shortest passage.
 WIDTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
-#: Hash functions. An equal passage shares every minimum; one at the least similarity shares at least one of them
-#: in 24 of 25 cases, and again for each stretch of 50 words inside it.
-HASHES = 2
-#: A passage reaches at least this many shingles to one side of its minimum.
-REACH = WIDTH // 2
-#: Up to this many windows with the same minimum are all compared. More are split by further min-hashes, and of
+#: Up to this many windows with the same minimum are all compared. More are split by the shingles beside it, and of
 #: what is still more, those are compared that the first one doesn't link.
 BUCKET = 5
-#: Columns with further min-hashes beside a window's minimum.
-SIDES = ["left", "right", "left_2", "right_2"]
+#: Columns with the text beside a window's minimum.
+SIDES = ["left", "right"]
 BUCKETED = ["key", "doc", "before", "after", "n", "first", "last"]
 #: Share of equal shingles among those of both texts, halved, at the least similarity.
 SHARE = 2 * SIMILARITY / (1 + SIMILARITY)
 #: Equal shingles in the shortest passage at the least similarity.
 LEAST_EQUAL = ceil(SHARE * WIDTH)
-#: Equal places of two texts looked at together.
-PART = 1 << 20
+#: Every passage holds so many equal shingles in a row: a changed word costs five of them, so of the shortest
+#: passage's equal shingles at least half stand on one side of it, and longer passages have longer runs.
+RUN = ceil(LEAST_EQUAL / 2)
+#: Windows are made of longer shingles, which fewer unrelated texts share, and this many of them lie in such a run.
+WINDOW_WORDS = 10
+WINDOW = RUN + SHINGLE_WORDS - WINDOW_WORDS
+#: The run goes on for at least this many of them to one side of its minimum.
+REACH = WINDOW // 2
+#: Texts whose windows are made together, and equal places of two texts looked at together.
+TEXTS, PART = 1000, 1 << 17
 MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -67,38 +70,43 @@ def compact_windows(order: np.ndarray, width: int) -> list[tuple[int, int, int]]
     return list(zip(first, at, end))
 
 
-def passage_windows(docs: DataFrame, hashes: int = HASHES) -> DataFrame:
-    """Compact windows of every document (``doc``, ``text``): ``value``, ``doc``, and the room and text on either side.
+def passage_windows(docs: DataFrame) -> DataFrame:
+    """Compact windows of every document (``doc``, ``text``): ``value``, ``doc``, and the text and room on either side.
 
-    ``left``, ``left_2``, ``right`` and ``right_2`` are further min-hashes of the ``REACH`` shingles before and after the
-    minimum, zero where these leave the window. Minima of a document that agree in all of them share a row, with
-    the most room that any has ``before`` and ``after`` it.
+    Equal runs of ``WINDOW`` longer shingles have the same minimum, so documents that share a passage share one. ``left`` and
+    ``right`` stand for the ``REACH`` shingles before and after the minimum, zero where these leave the window; such a run
+    shares all of one side. Minima of a document that agree in all of them share a row, with the most shingles that
+    any has ``before`` and ``after`` it.
     """
+    return _windows(_marked(docs))
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    marks = pandas_udf(lambda texts: texts.map(word_marks), "binary")
+    return docs.select("doc", marks(F.coalesce("text", F.lit(""))).alias("marks"))
+
+
+def _windows(marked: DataFrame) -> DataFrame:
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            docs_, values, spans, marks = [], [], [], []
-            for doc, text in zip(batch["doc"], batch["text"]):
-                words = lower_words(text)
-                if len(words) < PASSAGE_WORDS:
-                    continue
-                shingles = shingle_hashes(words, SHINGLE_WORDS)
-                lowest = [sliding_window_view(_mixed(shingles, m), REACH).min(axis=1) for m in MIXERS[-2:]]
-                for mixer in MIXERS[:hashes]:
-                    order = _mixed(shingles, mixer)
-                    found = np.array(compact_windows(order, WIDTH))
-                    docs_.append(np.full(len(found), doc))
-                    values.append(order[found[:, 1]] * mixer)
-                    spans.append(found)
-                    marks.append(np.concatenate([_side_marks(low, *found.T) for low in lowest]))
-            if docs_:
-                first, at, end = np.concatenate(spans).T
-                rows = pd.DataFrame({"value": np.concatenate(values).view(np.int64), "doc": np.concatenate(docs_)})
-                rows[SIDES] = np.concatenate(marks, axis=1).T
-                rows["before"], rows["after"] = at - first, end - 1 - at
+            for part in range(0, len(batch), TEXTS):
+                found = [_text_windows(*row) for row in zip(*(batch[c][part : part + TEXTS] for c in ("doc", "marks")))]
+                rows = pd.DataFrame(np.concatenate(found), columns=["value", "doc", *SIDES, "before", "after"])
                 yield rows.groupby(["value", "doc", *SIDES], as_index=False, sort=False).max()
 
-    return docs.mapInPandas(
-        windows, f"value long, doc long, {', '.join(f'{s} int' for s in SIDES)}, before int, after int")
+    return marked.mapInPandas(windows, f"value long, doc long, {', '.join(f'{s} int' for s in SIDES)}, before int, after int")
+
+
+def _text_windows(doc: int, marks: bytes) -> np.ndarray:
+    words = np.frombuffer(marks, "<u2")
+    if len(words) < PASSAGE_WORDS:
+        return np.zeros((0, 6), np.int64)
+    order = _mixed(_word_shingles(words, WINDOW_WORDS), MIXERS[1])
+    first, at, end = np.array(compact_windows(order, WINDOW)).T
+    beside = np.arange(1, REACH + 1)
+    left = np.where(at - first >= REACH, _side_marks(order, at[:, None] - beside), 0)
+    right = np.where(end - 1 - at >= REACH, _side_marks(order, at[:, None] + beside), 0)
+    return np.stack([order[at].view(np.int64), np.full(len(at), doc), left, right, at, len(words) - SHINGLE_WORDS - at], axis=1)
 
 
 def _mixed(shingles: np.ndarray, mixer: np.uint64) -> np.ndarray:
@@ -106,11 +114,12 @@ def _mixed(shingles: np.ndarray, mixer: np.uint64) -> np.ndarray:
     return order ^ (order >> np.uint64(32))
 
 
-def _side_marks(lowest: np.ndarray, first: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
-    marks = lowest.astype(np.uint32).view(np.int32)
-    left = np.where(at - REACH >= first, marks[np.maximum(at - REACH, 0)], 0)
-    right = np.where(at + REACH < end, marks[np.minimum(at + 1, len(marks) - 1)], 0)
-    return np.stack([left, right])
+def _side_marks(order: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One number, never zero, for the shingles at each row of ``places``."""
+    mark = np.zeros(len(places), np.uint64)
+    for place in np.clip(places, 0, len(order) - 1).T:
+        mark = _mixed(mark + order[place], MIXERS[2])
+    return (mark >> np.uint64(33) | np.uint64(1)).astype(np.int64)
 
 
 def word_marks(text: str | None) -> bytes:
@@ -162,11 +171,11 @@ def shared_spans(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]
     return found
 
 
-def _word_shingles(marks: np.ndarray) -> np.ndarray:
-    size = len(marks) - SHINGLE_WORDS + 1
+def _word_shingles(marks: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
+    size = len(marks) - words + 1
     wide = marks.astype(np.uint64)
     found = wide[:size]
-    for k in range(1, SHINGLE_WORDS):
+    for k in range(1, words):
         found = found * MIXERS[0] + wide[k : k + size]
     return found
 
@@ -266,17 +275,23 @@ def _links(runs: np.ndarray) -> tuple[list[int], list[int], np.ndarray]:
     i, j, size = runs.T
     score, equal = size * (1 - SHARE), size.copy()
     before, skipped = [-1] * len(runs), [0] * len(runs)
+    near = 0
     for k, (at, to, n) in enumerate(runs.tolist()):
-        if not k:
+        # a run is too far behind once the gap costs more than it and the shortest passage gain
+        while near < k and (at - i[near] - size[near]) * SHARE / 2 > score[near] + LEAST_EQUAL * (1 - SHARE):
+            near += 1
+        if near == k:
             continue
-        gap_a, gap_b = at - i[:k] - size[:k], to - j[:k] - size[:k]
+        gap_a, gap_b = at - i[near:k] - size[near:k], to - j[near:k] - size[near:k]
         over = np.maximum(0, -np.minimum(gap_a, gap_b))
-        gains = score[:k] - over * (1 - SHARE) - (gap_a + gap_b + 2 * over) * SHARE / 2
-        gains[(over >= n) | (j[:k] > to)] = -np.inf
+        gains = score[near:k] - over * (1 - SHARE) - (gap_a + gap_b + 2 * over) * SHARE / 2
+        gains[(over >= n) | (j[near:k] > to)] = -np.inf
         best = int(gains.argmax())
         if gains[best] > -np.inf:
-            before[k], skipped[k] = best, int(over[best])
-            score[k] += max(0.0, gains[best])
+            skipped[k] = int(over[best])
+            best += near
+            before[k] = best
+            score[k] += max(0.0, gains[best - near])
             equal[k] += equal[best] - skipped[k]
     return before, skipped, equal
 
@@ -331,7 +346,8 @@ def window_buckets(windows: DataFrame) -> DataFrame:
     """Windows that may hold the same passage: ``key``, ``doc``, ``before``, ``after``, and each key's ``n``, ``first`` and ``last``.
 
     Windows of two documents or more with the same minimum share a key. Where they are many, the minimum may be a common phrase
-    inside different passages. They are then split by the further min-hashes beside it; an equal passage shares those of one side.
+    inside different passages. They are then split by the shingles beside it. No link is lost, as some run of every
+    passage shares all of those on one side.
     """
     met = _with_sizes(windows.withColumnRenamed("value", "key"))
     marks = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("mark")) for side in SIDES])
@@ -348,7 +364,7 @@ def _with_sizes(keyed: DataFrame) -> DataFrame:
 def candidate_pairs(buckets: DataFrame) -> DataFrame:
     """Pairs of documents ``a`` < ``b`` in one bucket: all of them, in large buckets those with its first document.
 
-    Two windows must leave room for a passage around their common minimum.
+    Both texts must have room for a passage's equal shingles around their common minimum.
     """
     large = F.col("n") > BUCKET
     return _paired(buckets, buckets.where(~large | (F.col("doc") == F.col("first"))))
@@ -370,33 +386,35 @@ def pairs_across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _paired(buckets: DataFrame, to: DataFrame, apart: Column | None = None) -> DataFrame:
     to = to.select("key", *[F.col(c).alias(f"p_{c}") for c in to.columns if c != "key"])
-    room = F.least("before", "p_before") + F.least("after", "p_after") + 1 >= WIDTH
+    room = F.least("before", "p_before") + F.least("after", "p_after") + 1 >= LEAST_EQUAL
     both = buckets.join(to, "key").where((F.col("doc") != F.col("p_doc")) & room & (F.lit(True) if apart is None else apart))
     return both.select(F.least("doc", "p_doc").alias("a"), F.greatest("doc", "p_doc").alias("b")).distinct()
 
 
-def passage_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", hashes: int = HASHES) -> DataFrame:
+def passage_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``component_id``, ``n_links`` and ``n_shared_words``.
 
     Documents are linked when they share a passage of at least 50 words whose five-word
     shingles are at least 0.8 similar; ``component_id`` is the smallest id reachable over links.
-    ``n_links`` counts the document's verified links, and ``n_shared_words`` its words inside
-    passages found over them. Where over five documents hold the same passage, those that the first of them
-    already links are not compared with each other. NULL and short texts stay alone. Ids must be unique integers.
+    Documents of the same words are compared as one text. ``n_links`` counts the text's verified links to other texts, and
+    one more if several documents hold it; ``n_shared_words`` counts its words inside passages found over them.
+    Where over five texts hold the same passage, those that the first of them already links are not compared
+    with each other. NULL and short texts stay alone. Ids must be unique integers.
     """
     spark = docs.sparkSession
     verified = pandas_udf(_verified, "a array<int>, b array<int>")
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text).alias("text"))
+    # every comparison reads the marks, so they are made once
+    marked = cut_lineage(_marked(source).withColumn("same", F.md5("marks")))
+    texts = cut_lineage(marked.where(F.length("marks") >= 2 * PASSAGE_WORDS).groupBy("same").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.any_value("marks").alias("marks")))
     with TransientFolder(spark, checkpoint_dir(spark)) as folder:
-        passage_windows(source, hashes).write.parquet(folder.path("windows"))
+        _windows(texts.select("doc", "marks")).write.parquet(folder.path("windows"))
         buckets = cut_lineage(window_buckets(spark.read.parquet(folder.path("windows"))))
-    marks = pandas_udf(lambda texts: texts.map(word_marks), "binary")
-    # every comparison reads them, so they are made once
-    marked = cut_lineage(source.select("doc", marks(F.coalesce("text", F.lit(""))).alias("marks")))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        with_a = pairs.join(marked.select(F.col("doc").alias("a"), F.col("marks").alias("marks_a")), "a")
-        with_b = with_a.join(marked.select(F.col("doc").alias("b"), F.col("marks").alias("marks_b")), "b")
+        with_a = pairs.join(texts.select(F.col("doc").alias("a"), F.col("marks").alias("marks_a")), "a")
+        with_b = with_a.join(texts.select(F.col("doc").alias("b"), F.col("marks").alias("marks_b")), "b")
         checked = with_b.select("a", "b", verified("marks_a", "marks_b").alias("spans"))
         return cut_lineage(checked.where("size(spans.a) > 0"))
 
@@ -410,7 +428,13 @@ def passage_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     covered = sides[0].unionAll(sides[1]).groupBy("doc").agg(
         F.count("*").alias("n_links"), F.collect_set("spans").alias("spans"))
     covered = covered.select("doc", "n_links", pandas_udf(_covered, "long")("spans").alias("n_shared_words"))
-    return source.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left").join(covered, "doc", "left").select(
+    copied = F.col("copies") > 1
+    found = texts.select("same", "doc", "copies", (F.length("marks") / 2).cast("long").alias("n_words")).join(
+        groups.withColumnRenamed("node", "doc"), "doc", "left").join(covered, "doc", "left").select(
+        "same", F.coalesce("component", "doc").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + copied.cast("long")).alias("n_links"),
+        F.when(copied, F.col("n_words")).otherwise(F.col("n_shared_words")).alias("n_shared_words"))
+    return marked.select("doc", "same").join(found, "same", "left").select(
         F.col("doc").alias(id_col), F.coalesce("component", "doc").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_shared_words", F.lit(0)).alias("n_shared_words"))
 

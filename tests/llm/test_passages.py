@@ -89,6 +89,17 @@ def test_large_buckets_are_compared_across_groups(spark):
     assert found == {(min(a, b), max(a, b)) for a in (20, 38, 39) for b in range(40) if a != b}
 
 
+def test_a_changed_word_beside_a_common_phrase(spark):
+    rng = random.Random(18)
+    prose = lambda n: made_up_text(rng, n).split(" ")
+    phrase, texts = prose(8), []
+    for _ in range(60):  # all hold the phrase; every two share 50 words but the one in the middle
+        before, after = prose(21), prose(20)
+        texts += [" ".join([*prose(30), *before, *phrase, f"changed{i}", *after, *prose(30)]) for i in range(2)]
+    found = groups_of(spark, texts)
+    assert [found[i][0] for i in range(120)] == [i - i % 2 for i in range(120)]
+
+
 def test_inserted_and_deleted_words(spark):
     rng = random.Random(15)
     prose = lambda n: made_up_text(rng, n)
