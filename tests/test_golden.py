@@ -236,3 +236,15 @@ def test_observation_table_ignores_hospital_key_problems(spark):
     assert w.read(spark, "ods_readmissions").count() == 7
     with pytest.raises(IntegrityError):
         build(s, tempfile.mkdtemp(prefix="carestar-ods-"), ["ods_hospitals"])
+
+
+def test_nearest_hub_beyond_the_first_tried(spark):
+    rows = [(f"h{i:03}", f"h{i:03}", f"name {i}", "TX" if i % 3 else "ny", i % 5 + 1) for i in range(150)]
+    nodes = spark.createDataFrame(rows, "id string, facility_id string, facility_name string, state string, overall_rating int")
+    rating = {r[0]: r[4] for r in rows}
+    edges: dict = {}
+    for e in graph.graph_edges(nodes).collect():
+        edges.setdefault(e["src"], []).append((e["simulated_distance_miles"], -rating[e["dst"]], e["dst"]))
+    found = {r["facility_id"]: (r["candidate_hubs"], r["simulated_distance_miles"], r["hub_id"])
+             for r in graph.nearest_hubs(nodes, first_hubs=5).collect()}
+    assert found == {src: (len(to), min(to)[0], min(to)[2]) for src, to in edges.items()}
