@@ -93,3 +93,10 @@ def test_components_of_long_paths_and_hubs(spark):
     rng.shuffle(edges)
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(61)}, **{i: 1000 for i in range(1000, 1400)}, 2000: 2000, 2001: 2000}
+
+
+def test_size_estimates_of_components_stay_small(spark, capsys):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    connected_components(edges).explain("cost")
+    sizes = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert sizes and all(int(power or 0) < 100 for power in sizes)
