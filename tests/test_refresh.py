@@ -208,6 +208,20 @@ def test_csv_build_reads_quoted_line_breaks(spark, tmp_path):
     assert [r[0] for r in names] == ["Alder\nHouse", " Birch "]
 
 
+def test_csv_build_parses_the_files_once(spark, tmp_path, monkeypatch):
+    paths = [write_csv(tmp_path, feed, []) for feed in FEED_COLUMNS]
+    read_from = []
+    publish = jobs.warehouse.publish
+
+    def noted(star, *args, **kwargs):
+        read_from.extend(star.hospitals.inputFiles() + star.ods_readmissions().inputFiles() + star.ods_wait_times().inputFiles())
+        return publish(star, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.warehouse, "publish", noted)
+    assert jobs.warehouse_build_from_csv(spark, *paths).count() == 0
+    assert read_from and not [f for f in read_from if f.endswith(".csv")]
+
+
 BROKEN = {
     "open quote in the last field": csv_record("timely_care", facility_id="1", end_date='"open'),
     "open quote": csv_record("timely_care", facility_id='"1'),
