@@ -43,6 +43,9 @@ WINDOW_WORDS = 10
 WINDOW = RUN + SHINGLE_WORDS - WINDOW_WORDS
 #: The run goes on for at least this many of them to one side of its minimum.
 REACH = WINDOW // 2
+#: So many shingles to either side of a common minimum hold the equal ones of the passage around it: two runs of equal
+#: shingles that are no passage by themselves have at most ``LEAST_EQUAL - 4 * SHINGLE_WORDS`` other ones between them.
+NEAR = 2 * (LEAST_EQUAL - 2 * SHINGLE_WORDS)
 #: Texts whose windows are made together, and equal places of two texts looked at together.
 TEXTS, PART = 1000, 1 << 17
 MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -235,8 +238,12 @@ def _open_runs(runs: np.ndarray, size_x: int, size_y: int) -> np.ndarray:
     for i, j, n in rows:
         if n >= LEAST_EQUAL:
             longest[0][i : i + n] = longest[1][j : j + n] = n
-    inside = [longest[0][i : i + n].min() > n and longest[1][j : j + n].min() > n for i, j, n in runs.tolist()]
-    return runs[~np.array(inside)]
+    inside = np.ones(len(runs), bool)
+    for size, at in zip(longest, runs.T):
+        by = np.argsort(at)
+        ends = np.stack([at[by], at[by] + runs[by, 2]], axis=1).ravel()
+        inside[by] &= np.minimum.reduceat(np.append(size, 0), ends)[::2] > runs[by, 2]
+    return runs[~inside]
 
 
 def _equal_runs(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -370,20 +377,61 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
     return _paired(buckets, buckets.where(~large | (F.col("doc") == F.col("first"))))
 
 
-def pairs_across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def pairs_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of large buckets whose documents lie in different ``groups`` (``node``, ``component``) so far.
 
-    Documents outside a bucket's most frequent group are compared with all others of the bucket.
+    Documents outside a bucket's most frequent group are compared with all others of the bucket; given ``texts``
+    (``doc``, ``marks``), only with those that have enough in common with them around the bucket's minimum.
     """
-    large = buckets.where(F.col("n") > BUCKET).join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    large = buckets.where(F.col("n") > BUCKET).groupBy("key", "doc").agg(
+        F.max("before").alias("before"), F.max("after").alias("after")).join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     large = cut_lineage(large.withColumn("component", F.coalesce("component", "doc")))
     usual = large.groupBy("key", "component").agg(F.count("*").alias("of")).groupBy("key").agg(
         F.max_by("component", F.struct("of", "component")).alias("usual"), F.count("*").alias("groups"))
     usual = cut_lineage(usual.where("groups > 1"))
     parted = large.join(usual, "key")
+    if texts is not None:
+        parted = cut_lineage(_split_by_surroundings(parted, texts))
     return _paired(parted, parted.where("component <> usual"), F.col("component") != F.col("p_component"))
 
 
+def _split_by_surroundings(bucketed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``bucketed`` rows under finer keys, of which two documents share one if they can hold the same passage there.
+
+    A notice too short for a passage puts texts into one bucket that have nothing else in common. Texts with a common
+    passage share ``LEAST_EQUAL`` shingles near the minimum. So when each leaves out all but one less of those that it shares with
+    any other, the most frequent ones, they still meet in one of the rest.
+    """
+    near = pandas_udf(_near_shingles, "array<array<int>>")
+    places = bucketed.groupBy("doc").agg(F.collect_list(F.struct(*bucketed.columns)).alias("at")).join(texts.select("doc", "marks"), "doc")
+    found = places.select("at", near("marks", "at.before", "at.after").alias("near"))
+    rows = cut_lineage(found.select(F.explode(F.arrays_zip("at", "near")).alias("of")).select("of.at.*", "of.near"))
+    each = rows.select("key", "doc", F.explode("near").alias("shingle"))
+    held = each.groupBy("key", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    shared = each.join(held, ["key", "shingle"]).groupBy("key", "doc").agg(
+        F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("shared")).where(F.size("shared") >= LEAST_EQUAL)
+    rarest = F.slice("shared", F.lit(1), F.size("shared") - LEAST_EQUAL + 1)
+    finer = shared.select("key", "doc", F.explode(rarest.getField("shingle")).alias("shingle"))
+    return rows.drop("near").join(finer, ["key", "doc"]).withColumn("key", F.xxhash64("key", "shingle")).drop("shingle")
+
+
+def _near_shingles(marks: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    """For each place of a text, the shingles around it; repeated ones are told apart by their number."""
+
+    def numbered(part: np.ndarray) -> np.ndarray:
+        part, at = np.sort(part), np.arange(len(part), dtype=np.uint64)
+        first = np.maximum.accumulate(np.where(np.diff(part, prepend=~part[:1]) != 0, at, 0))
+        return (_mixed(part + at - first, MIXERS[2]) >> np.uint64(33)).astype(np.int32)
+
+    found = []
+    for text, befores, afters in zip(marks, before, after):
+        shingles = _word_shingles(np.frombuffer(text, "<u2"))
+        # a minimum that the text repeats has the room before its last place, and after its first
+        firsts = np.maximum(len(shingles) - 1 - afters - NEAR, 0)
+        found.append([numbered(shingles[first:end]) for first, end in zip(firsts, befores + NEAR + 1)])
+    return pd.Series(found)
+
+
 def _paired(buckets: DataFrame, to: DataFrame, apart: Column | None = None) -> DataFrame:
     to = to.select("key", *[F.col(c).alias(f"p_{c}") for c in to.columns if c != "key"])
     room = F.least("before", "p_before") + F.least("after", "p_after") + 1 >= LEAST_EQUAL
@@ -420,7 +468,7 @@ def passage_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
 
     links = linked(cut_lineage(candidate_pairs(buckets)))
     groups = connected_components(links.select("a", "b"))
-    across = cut_lineage(pairs_across(buckets, groups))
+    across = cut_lineage(pairs_across(buckets, groups, texts))
     if not across.isEmpty():
         links = links.unionAll(linked(across))
         groups = connected_components(links.select("a", "b"))

@@ -89,6 +89,20 @@ def test_large_buckets_are_compared_across_groups(spark):
     assert found == {(min(a, b), max(a, b)) for a in (20, 38, 39) for b in range(40) if a != b}
 
 
+def test_texts_with_only_a_notice_in_common_are_not_compared(spark):
+    rng = random.Random(19)
+    notice, passage = made_up_text(rng, 40), made_up_text(rng, 12)
+    # of 60 texts with the notice, the last two go on alike for long enough to share a passage
+    texts = [f"{made_up_text(rng, 30)} {notice} {passage if i > 57 else made_up_text(rng, 12)} {made_up_text(rng, 30)}" for i in range(60)]
+    marks = spark.createDataFrame([(i, bytearray(passages.word_marks(t))) for i, t in enumerate(texts)], "doc long, marks binary")
+    buckets = spark.createDataFrame([(1, i, 35, 72, 60) for i in range(60)], "key long, doc long, before int, after int, n long")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [tuple(r) for r in passages.pairs_across(buckets, groups, marks).collect()] == [(58, 59)]
+    assert passages.pairs_across(buckets, groups).count() == 60 * 59 // 2
+    found = groups_of(spark, texts)
+    assert [found[i][0] for i in range(60)] == [*range(59), 58]
+
+
 def test_a_changed_word_beside_a_common_phrase(spark):
     rng = random.Random(18)
     prose = lambda n: made_up_text(rng, n).split(" ")
