@@ -91,6 +91,18 @@ def test_graph_edges_and_distances(spark):
                      ("Birch", "Cedar", 28)]
 
 
+def test_match_is_in_order_over_evenly_filled_parts(spark):
+    rows = [(f"{i:04d}", f"{i:04d}", f"Made up {i}", "BA"[i % 3 == 0], 1 + 4 * (i % 2)) for i in range(400)]
+    nodes = spark.createDataFrame(rows, "id string, facility_id string, facility_name string, state string, overall_rating int")
+    pairs, sizes = graph.transfer_pairs(nodes, pairs_per_task=2000), graph.edge_count_by_region(nodes)
+    assert pairs.rdd.glom().map(len).filter(bool).count() > 1
+    match = graph.match_rows(pairs, sizes, rows_per_task=2000)
+    parts = match.rdd.glom().map(len).collect()
+    assert len(parts) == 12 and sum(parts) == pairs.count() and max(parts) < 3000
+    found = [(r["region"], -r["simulated_distance_miles"]) for r in match.collect()]
+    assert found == sorted(found)
+
+
 def test_graph_buckets_do_not_change_edges(spark):
     nodes = graph.graph_nodes(star(spark).hospitals)
     few = sorted(rows(graph.graph_edges(nodes)))
