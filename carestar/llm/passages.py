@@ -46,6 +46,8 @@ REACH = WINDOW // 2
 #: So many shingles to either side of a common minimum hold the equal ones of the passage around it: two runs of equal
 #: shingles that are no passage by themselves have at most ``LEAST_EQUAL - 4 * SHINGLE_WORDS`` other ones between them.
 NEAR = 2 * (LEAST_EQUAL - 2 * SHINGLE_WORDS)
+#: Up to this many documents outside a bucket's most frequent group are compared with all others of it right away.
+OTHERS = 16
 #: Texts whose windows are made together, and equal places of two texts looked at together.
 TEXTS, PART = 1000, 1 << 17
 MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -380,18 +382,19 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
 def pairs_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Pairs ``a`` < ``b`` of large buckets whose documents lie in different ``groups`` (``node``, ``component``) so far.
 
-    Documents outside a bucket's most frequent group are compared with all others of the bucket; given ``texts``
-    (``doc``, ``marks``), only with those that have enough in common with them around the bucket's minimum.
+    Documents outside a bucket's most frequent group are compared with all others of the bucket. Where they are many and
+    ``texts`` (``doc``, ``marks``) are given, only with those that have enough in common with them around the bucket's minimum.
     """
     large = buckets.where(F.col("n") > BUCKET).groupBy("key", "doc").agg(
         F.max("before").alias("before"), F.max("after").alias("after")).join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     large = cut_lineage(large.withColumn("component", F.coalesce("component", "doc")))
     usual = large.groupBy("key", "component").agg(F.count("*").alias("of")).groupBy("key").agg(
-        F.max_by("component", F.struct("of", "component")).alias("usual"), F.count("*").alias("groups"))
-    usual = cut_lineage(usual.where("groups > 1"))
+        F.max_by("component", F.struct("of", "component")).alias("usual"), (F.sum("of") - F.max("of")).alias("others"))
+    usual = cut_lineage(usual.where("others > 0"))
     parted = large.join(usual, "key")
     if texts is not None:
-        parted = cut_lineage(_split_by_surroundings(parted, texts))
+        many = F.col("others") > OTHERS
+        parted = cut_lineage(parted.where(~many).unionByName(_split_by_surroundings(parted.where(many), texts)))
     return _paired(parted, parted.where("component <> usual"), F.col("component") != F.col("p_component"))
 
 
