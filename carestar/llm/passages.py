@@ -394,45 +394,111 @@ def pairs_across(buckets: DataFrame, groups: DataFrame, texts: DataFrame | None
     parted = large.join(usual, "key")
     if texts is not None:
         many = F.col("others") > OTHERS
-        parted = cut_lineage(parted.where(~many).unionByName(_split_by_surroundings(parted.where(many), texts)))
+        near = _with_possible_passages(_with_surroundings(parted.where(many), texts))
+        few = parted.where(~many).unionByName(near.where(~many).select(*parted.columns))
+        parted = cut_lineage(few.unionByName(_split_by_surroundings(near.where(many)).select(*parted.columns)))
     return _paired(parted, parted.where("component <> usual"), F.col("component") != F.col("p_component"))
 
 
-def _split_by_surroundings(bucketed: DataFrame, texts: DataFrame) -> DataFrame:
-    """``bucketed`` rows under finer keys, of which two documents share one if they can hold the same passage there.
+def _with_surroundings(bucketed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``bucketed`` rows with the marks of the ``words`` around their bucket's minimum, and the ``shingles`` these make."""
+    near = pandas_udf(_surroundings, "words array<binary>, shingles array<array<int>>")
+    places = bucketed.groupBy("doc").agg(F.collect_list(F.struct(*bucketed.columns)).alias("at")).join(texts.select("doc", "marks"), "doc")
+    found = places.select("at", near("marks", "at.before", "at.after").alias("near")).select("at", "near.*")
+    return cut_lineage(found.select(F.explode(F.arrays_zip("at", "words", "shingles")).alias("of")).select("of.at.*", "of.words", "of.shingles"))
+
+
+def _with_possible_passages(near: DataFrame) -> DataFrame:
+    """``near`` without texts outside their bucket's most frequent group that can share no passage there with another group.
+
+    In a large group of near copies, these are texts with changes all over. They have most shingles in common with every
+    member, but their own changes stand too close together for a passage. Buckets without other texts outside that group are dropped.
+    """
+    outside = near.where("component <> usual")
+    held = _held_by_several(near.select("key", "component", F.explode("shingles").alias("shingle")))
+    shared = outside.select("key", "doc", F.posexplode("shingles").alias("place", "shingle")).join(held, ["key", "shingle"]).groupBy(
+        "key", "doc").agg(F.collect_list("place").alias("places")).where(F.size("places") >= LEAST_EQUAL)
+    possible = pandas_udf(lambda words, places: pd.Series(list(map(may_hold_passage, words, places)), dtype=bool), "boolean")
+    kept = cut_lineage(outside.join(shared, ["key", "doc"]).where(possible("words", "places")).select(*near.columns))
+    others = kept.groupBy("key").agg(F.count("*").alias("others"))
+    return cut_lineage(kept.unionByName(near.where("component = usual")).drop("others").join(others, "key"))
+
+
+def _held_by_several(each: DataFrame) -> DataFrame:
+    """The shingles of each key that texts of different groups hold, and how many texts do."""
+    return each.groupBy("key", "shingle").agg(
+        F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").drop("low", "high")
+
+
+def _split_by_surroundings(near: DataFrame) -> DataFrame:
+    """``near`` rows under finer keys, of which two documents of different groups share one if they can hold the same passage there.
 
     A notice too short for a passage puts texts into one bucket that have nothing else in common. Texts with a common
     passage share ``LEAST_EQUAL`` shingles near the minimum. So when each leaves out all but one less of those that it shares with
-    any other, the most frequent ones, they still meet in one of the rest.
+    any other group, the most frequent ones, they still meet in one of the rest.
     """
-    near = pandas_udf(_near_shingles, "array<array<int>>")
-    places = bucketed.groupBy("doc").agg(F.collect_list(F.struct(*bucketed.columns)).alias("at")).join(texts.select("doc", "marks"), "doc")
-    found = places.select("at", near("marks", "at.before", "at.after").alias("near"))
-    rows = cut_lineage(found.select(F.explode(F.arrays_zip("at", "near")).alias("of")).select("of.at.*", "of.near"))
-    each = rows.select("key", "doc", F.explode("near").alias("shingle"))
-    held = each.groupBy("key", "shingle").agg(F.count("*").alias("held")).where("held > 1")
-    shared = each.join(held, ["key", "shingle"]).groupBy("key", "doc").agg(
+    each = near.select("key", "doc", "component", F.explode("shingles").alias("shingle"))
+    shared = each.join(_held_by_several(each), ["key", "shingle"]).groupBy("key", "doc").agg(
         F.array_sort(F.collect_list(F.struct("held", "shingle"))).alias("shared")).where(F.size("shared") >= LEAST_EQUAL)
     rarest = F.slice("shared", F.lit(1), F.size("shared") - LEAST_EQUAL + 1)
     finer = shared.select("key", "doc", F.explode(rarest.getField("shingle")).alias("shingle"))
-    return rows.drop("near").join(finer, ["key", "doc"]).withColumn("key", F.xxhash64("key", "shingle")).drop("shingle")
+    return near.drop("words", "shingles").join(finer, ["key", "doc"]).withColumn("key", F.xxhash64("key", "shingle")).drop("shingle")
+
+
+def may_hold_passage(words: bytes, places: np.ndarray) -> bool:
+    """Whether a text may share a passage when only its shingles at ``places`` stand in other texts.
+
+    A passage has at least four times as many equal shingles as there are different ones between them, in both texts together.
+    """
+    shingles = _word_shingles(np.frombuffer(words, "<u2"))
+    if len(np.unique(shingles)) < len(shingles):
+        return True  # other texts may hold a repeated shingle at another of its places
+    places = np.sort(places)
+    starts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
+    ends = np.append(starts[1:], len(places))
+    cost = np.zeros(len(starts), int)
+    for k in range(1, len(starts)):
+        last, first = int(places[starts[k] - 1]), int(places[starts[k]])
+        # two gaps may cost less as one, without the few equal shingles between them
+        apart = _least_cost(words, last, first) if ends[k - 1] - starts[k - 1] >= SHINGLE_WORDS - 1 else 0
+        cost[k] = cost[k - 1] + 4 * (first - last - 1) + apart
+    equal = ends - starts[:, None]
+    return bool(((equal >= LEAST_EQUAL) & (equal >= cost - cost[:, None])).any())
+
+
+def _least_cost(words: bytes, last: int, first: int) -> int:
+    """Equal shingles that make up for the other text's different ones between those at ``last`` and ``first``.
+
+    There are four if these have no word in common. They are fewer where the words before the gap end as those after it begin, maybe
+    after leaving out some equal shingles beside it, which cost five each.
+    """
+    least = 4 * (SHINGLE_WORDS - 1)
+    for before in range(4):
+        for after in range(4 - before):
+            end, begin = 2 * (last - before + SHINGLE_WORDS), 2 * (first + after)
+            for common in range(1, SHINGLE_WORDS):
+                if words[end - 2 * common : end] == words[begin : begin + 2 * common]:
+                    least = min(least, 4 * (SHINGLE_WORDS - 1 - common) + 5 * (before + after))
+    return least
 
 
-def _near_shingles(marks: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    """For each place of a text, the shingles around it; repeated ones are told apart by their number."""
+def _surroundings(marks: pd.Series, before: pd.Series, after: pd.Series) -> pd.DataFrame:
+    """For each place of a text, the words and shingles around it; repeated shingles are told apart by their number."""
 
     def numbered(part: np.ndarray) -> np.ndarray:
-        part, at = np.sort(part), np.arange(len(part), dtype=np.uint64)
+        by, at = np.argsort(part, kind="stable"), np.arange(len(part), dtype=np.uint64)
+        part, found = part[by], np.empty(len(part), np.int32)
         first = np.maximum.accumulate(np.where(np.diff(part, prepend=~part[:1]) != 0, at, 0))
-        return (_mixed(part + at - first, MIXERS[2]) >> np.uint64(33)).astype(np.int32)
+        found[by] = (_mixed(part + at - first, MIXERS[2]) >> np.uint64(33)).astype(np.int32)
+        return found
 
     found = []
     for text, befores, afters in zip(marks, before, after):
         shingles = _word_shingles(np.frombuffer(text, "<u2"))
         # a minimum that the text repeats has the room before its last place, and after its first
-        firsts = np.maximum(len(shingles) - 1 - afters - NEAR, 0)
-        found.append([numbered(shingles[first:end]) for first, end in zip(firsts, befores + NEAR + 1)])
-    return pd.Series(found)
+        parts = list(zip(np.maximum(len(shingles) - 1 - afters - NEAR, 0), np.minimum(befores + NEAR + 1, len(shingles))))
+        found.append(([text[2 * first : 2 * (end + SHINGLE_WORDS - 1)] for first, end in parts], [numbered(shingles[first:end]) for first, end in parts]))
+    return pd.DataFrame(found, columns=["words", "shingles"])
 
 
 def _paired(buckets: DataFrame, to: DataFrame, apart: Column | None = None) -> DataFrame:

@@ -103,6 +103,37 @@ def test_texts_with_only_a_notice_in_common_are_not_compared(spark):
     assert [found[i][0] for i in range(60)] == [*range(59), 58]
 
 
+def test_near_copies_with_changes_all_over_are_not_compared_with_every_other(spark):
+    rng = random.Random(20)
+    base = [f"word{i}" for i in range(120)]
+    changed = lambda at: " ".join(f"new{rng.random()}" if i in at else w for i, w in enumerate(base))
+    # 40 near copies, then 20 that share the middle with them, but no 50 words with less than two changes, then one with one change
+    texts = [changed({i}) for i in range(40)] + [changed({8, 28, 48, 70, 90, 110}) for _ in range(20)] + [changed({20})]
+    marks = spark.createDataFrame([(i, bytearray(passages.word_marks(t))) for i, t in enumerate(texts)], "doc long, marks binary")
+    buckets = spark.createDataFrame([(1, i, 58, 57, 61) for i in range(61)], "key long, doc long, before int, after int, n long")
+    groups = spark.createDataFrame([(i, 0) for i in range(40)], "node long, component long")
+    assert {tuple(r) for r in passages.pairs_across(buckets, groups, marks).collect()} == {(i, 60) for i in range(40)}
+
+
+def test_texts_that_share_a_passage_may_hold_one():
+    rng = random.Random(21)
+    shared = 0
+    for _ in range(3000):
+        words = [f"w{rng.randrange(rng.choice([9, 400]))}" for _ in range(rng.randrange(50, 120))]
+        a, b = list(words), list(words)
+        for text in (a, b):
+            for _ in range(rng.randrange(3)):
+                at, size = rng.randrange(len(text) - 3), rng.randrange(4)
+                text[at : at + size] = rng.choice([[], [f"new{rng.randrange(99)}"], text[at - 2 : at]])
+        marks = [passages.word_marks(" ".join(text)) for text in (a, b)]
+        x, y = (np.frombuffer(m, "<u2") for m in marks)
+        if passages.shared_spans(x, y):
+            shared += 1
+            places = np.flatnonzero(np.isin(passages._word_shingles(x), passages._word_shingles(y)))
+            assert passages.may_hold_passage(marks[0], places)
+    assert 1000 < shared < 3000
+
+
 def test_a_changed_word_beside_a_common_phrase(spark):
     rng = random.Random(18)
     prose = lambda n: made_up_text(rng, n).split(" ")
